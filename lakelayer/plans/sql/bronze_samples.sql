@@ -2,11 +2,12 @@
 -- detailed_timestamp: the instant written in the raw text (date, 'T' or one
 -- space, hh:mm:ss, optional 1-6 digit fraction, optional Z or +hh:mm/-hh:mm;
 -- no zone means UTC); NULL for any other text.  timestamp: its UTC date.
+-- {batch} names the extracted readings; literal braces are doubled.
 WITH parts AS (
   SELECT *,
-         regexp_extract(timestamp, '^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})?$', 0) AS whole,
-         regexp_extract(timestamp, '^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})?$', 3) AS frac,
-         regexp_extract(timestamp, '^(\\d{4}-\\d{2}-\\d{2})[T ](\\d{2}:\\d{2}:\\d{2})(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})?$', 4) AS zone
+         regexp_extract(timestamp, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})[T ](\\d{{2}}:\\d{{2}}:\\d{{2}})(\\.\\d{{1,6}})?(Z|[+-]\\d{{2}}:\\d{{2}})?$', 0) AS whole,
+         regexp_extract(timestamp, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})[T ](\\d{{2}}:\\d{{2}}:\\d{{2}})(\\.\\d{{1,6}})?(Z|[+-]\\d{{2}}:\\d{{2}})?$', 3) AS frac,
+         regexp_extract(timestamp, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})[T ](\\d{{2}}:\\d{{2}}:\\d{{2}})(\\.\\d{{1,6}})?(Z|[+-]\\d{{2}}:\\d{{2}})?$', 4) AS zone
   FROM {batch}
 ), parsed AS (
   SELECT *,
