@@ -12,7 +12,6 @@ from lakelayer.operators.readings import type_readings
 from lakelayer.plans.jobs import JobRunner, SpecError, parse_spec
 from lakelayer.schemas import DEVICE_FEED_DDL, LANDING_READINGS_DDL, SILVER_DDL
 from lakelayer.session import configure_session, new_run_folder
-from lakelayer.sources.lake import Lake
 from lakelayer.sources.tables import read_table
 from lakelayer.schemas import TableSpec
 

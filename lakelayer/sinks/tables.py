@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from lakelayer.operators.merge import matched_target, upsert_frames, upsert_metrics
 from lakelayer.schemas import TableSpec
 from lakelayer.sources.paths import has_data_files, join_path
-from lakelayer.sources.tables import match_partitions, partition_filter, read_table
+from lakelayer.sources.tables import read_partition_dirs, read_table
 
 
 def _ordered(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -139,9 +139,14 @@ def clear_partitions(spark: SparkSession, spec: TableSpec, path: str, partitions
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _partition_schema(spec: TableSpec) -> str:
-    types = {f.name: f.dataType.simpleString() for f in spec.schema.fields}
-    return ", ".join(f"`{c}` {types[c]}" for c in spec.partition_by)
+def _leading_derived(spec: TableSpec) -> list[str]:
+    """The leading partition columns that are functions of the key."""
+    out = []
+    for c in spec.partition_by:
+        if c not in spec.derived_partitions:
+            break
+        out.append(c)
+    return out
 
 
 def _manifest_path(staging: str) -> str:
@@ -234,33 +239,31 @@ def upsert_table(
             outcome.metrics = {"source_rows": n, "inserted_rows": n, "updated_rows": 0, "output_rows": n}
         return outcome
 
-    target = read_table(spark, spec, path)
     parts = list(spec.partition_by)
     if parts:
-        derived = [c for c in parts if c in spec.derived_partitions]
+        derived = _leading_derived(spec)
         src_parts = src.select(*parts).distinct()
         if len(derived) == len(parts):
             touched_df = src_parts
         else:
-            candidates = target
+            # Target rows a source key can match lie in the partitions whose
+            # derived columns the source shows; only those folders are read.
             if derived:
-                dvals = [tuple(r) for r in src.select(*derived).distinct().collect()]
-                for i, c in enumerate(derived):
-                    candidates = candidates.where(partition_filter(c, {v[i] for v in dvals}))
+                prefixes = [tuple(r) for r in src.select(*derived).distinct().collect()]
+                candidates = read_partition_dirs(spark, spec, path, prefixes)
+            else:
+                candidates = read_table(spark, spec, path)
             hit = matched_target(candidates, src, keys, null_safe).select(*parts)
             touched_df = src_parts.unionByName(hit).distinct()
         touched = [tuple(r) for r in touched_df.collect()]
-        scope = target
-        for i, c in enumerate(parts):
-            scope = scope.where(partition_filter(c, {t[i] for t in touched}))
-        scope = match_partitions(spark, scope, parts, touched, _partition_schema(spec))
+        scope = read_partition_dirs(spark, spec, path, touched)
     else:
         touched = []
-        scope = target
+        scope = read_table(spark, spec, path)
 
     outcome = UpsertOutcome(created=False, touched=touched, staging=staging)
     if with_metrics:
-        row = upsert_metrics(target, src, keys, null_safe).collect()[0]
+        row = upsert_metrics(read_table(spark, spec, path), src, keys, null_safe).collect()[0]
         outcome.metrics = row.asDict()
     merged = upsert_frames(scope, src, keys, null_safe)
     stage(merged, spec, join_path(staging, "data"))

@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-# Characters Hive-style partition folders percent-encode in a value.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{}[]^')
+# Characters Hive-style partition folders percent-encode in a value: the
+# control characters 0x01-0x1F and these.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -25,8 +26,10 @@ def partition_value_text(value: object) -> str:
     if isinstance(value, dt.date):
         return value.isoformat()
     text = str(value)
+    if text == "":
+        return DEFAULT_PARTITION
     return "".join(
-        f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in text
+        f"%{ord(ch):02X}" if ch in _ESCAPED or 0 < ord(ch) < 0x20 else ch for ch in text
     )
 
 
@@ -34,6 +37,11 @@ def partition_folder(root: str, column: str, value: object) -> str:
     return join_path(root, f"{column}={partition_value_text(value)}")
 
 
+def partition_path(root: str, columns: list[str] | tuple[str, ...], values: tuple) -> str:
+    """The folder of a partition (or of a prefix of its columns)."""
+    return join_path(root, *[f"{c}={partition_value_text(v)}" for c, v in zip(columns, values)])
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -9,14 +9,13 @@ partition columns moved to the end.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayer.schemas import TableSpec
 from lakelayer.sources.files import empty_frame
-from lakelayer.sources.paths import has_data_files
+from lakelayer.sources.paths import has_data_files, partition_path, path_exists
 
 
 def read_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
@@ -37,37 +36,40 @@ def partition_filter(column: str, values: Iterable[object]) -> Column:
     return cond
 
 
-def read_table_partitions(
-    spark: SparkSession, spec: TableSpec, path: str, column: str, values: Iterable[object]
+def read_partition_dirs(
+    spark: SparkSession, spec: TableSpec, path: str, values: Iterable[tuple]
 ) -> DataFrame:
-    """Only the rows of the named partition values; absent values add nothing."""
-    return read_table(spark, spec, path).where(partition_filter(column, values))
+    """Rows of the named partitions, listing only their folders.
 
-
-# Partition lists up to this many entries are broadcast to the semi join;
-# longer lists fall back to a shuffled join.
-BROADCAST_PARTITION_LIMIT = 100_000
+    ``values`` are tuples for the leading partition columns (a full partition
+    or a prefix such as the month of a month/area table).  Only those
+    folders are listed, so the cost does not grow with the table's other
+    partitions.  Absent partitions add nothing.
+    """
+    wanted = list(dict.fromkeys(tuple(v) for v in values))
+    if not wanted:
+        return empty_frame(spark, spec.schema)
+    width = len(wanted[0])
+    cols = list(spec.partition_by[:width])
+    folders = [partition_path(path, cols, v) for v in wanted]
+    present = [f for f in folders if path_exists(spark, f)]
+    if not present:
+        return empty_frame(spark, spec.schema)
+    df = spark.read.schema(spec.schema).option("basePath", path).parquet(*present)
+    for i, c in enumerate(cols):
+        df = df.where(partition_filter(c, {v[i] for v in wanted}))
+    return df.select(*spec.columns)
 
 
-def match_partitions(
-    spark: SparkSession,
-    df: DataFrame,
-    columns: list[str],
-    values: list[tuple],
-    schema: str,
+def read_table_partitions(
+    spark: SparkSession, spec: TableSpec, path: str, column: str, values: Iterable[object]
 ) -> DataFrame:
-    """Rows whose partition tuple is one of ``values`` (NULL-safe), as a semi join.
+    """Only the rows of the named partition values; absent values add nothing.
 
-    ``values`` holds partition tuples already collected by the caller, so its
-    size is known; it is broadcast only under ``BROADCAST_PARTITION_LIMIT``.
+    For the leading partition column only the named folders are listed;
+    for any other column the partition filter prunes after listing.
     """
-    wanted = spark.createDataFrame(values, schema).select(
-        *[F.col(c).alias(f"_p_{c}") for c in columns]
-    )
-    if len(values) <= BROADCAST_PARTITION_LIMIT:
-        wanted = F.broadcast(wanted)
-    cond = reduce(
-        lambda a, b: a & b,
-        [df[c].eqNullSafe(wanted[f"_p_{c}"]) for c in columns],
-    )
-    return df.join(wanted, cond, "left_semi")
+    values = list(values)
+    if spec.partition_by and spec.partition_by[0] == column:
+        return read_partition_dirs(spark, spec, path, [(v,) for v in values])
+    return read_table(spark, spec, path).where(partition_filter(column, values))

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakelayer.functions.timeparse import event_instant, has_utc_offset, local_date_of, utc_date
 
