@@ -1,0 +1,2 @@
+-- Arrival days present in silver.
+SELECT DISTINCT received FROM silver_prior

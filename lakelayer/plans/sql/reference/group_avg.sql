@@ -1,0 +1,3 @@
+-- Means per month and area of gold.
+SELECT month, area, avg(CO2_level) AS avg_CO2_level, avg(humidity) AS avg_humidity, avg(temperature) AS avg_temperature
+FROM gold_prior GROUP BY month, area

@@ -1,0 +1,2 @@
+-- Landed device rows as stored.
+SELECT * FROM device_feed

@@ -1,0 +1,2 @@
+-- Landed device rows loaded unchanged.
+SELECT * FROM device_feed

@@ -1,0 +1,2 @@
+-- A new silver table holds exactly the stored silver rows.
+SELECT * FROM silver_prior
