@@ -28,16 +28,18 @@ def _as_col(c: Column | str) -> Column:
 
 
 def event_instant(text: Column | str) -> Column:
-    """The instant written in ``text``, or NULL if the text is not a valid event time."""
+    """The instant written in ``text``, or NULL if the text is not a valid event time.
+
+    One anchored regular expression validates the shape; the text is then
+    parsed with a fixed pattern after the separator becomes a space and a
+    missing zone becomes ``Z``, so the result never depends on the session
+    time zone.  Impossible dates and times fail the parse and give NULL.
+    """
     t = _as_col(text)
-    date_part = F.regexp_extract(t, EVENT_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(t, EVENT_TIME_PATTERN, 2)
-    fraction = F.regexp_extract(t, EVENT_TIME_PATTERN, 3)
-    zone = F.regexp_extract(t, EVENT_TIME_PATTERN, 4)
-    digits = F.rpad(F.substring(fraction, 2, 6), 6, "0")
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    normalized = F.concat(date_part, F.lit(" "), time_part, F.lit("."), digits, offset)
-    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+    zoned = t.endswith("Z") | (F.substring(t, -3, 1) == F.lit(":")) & F.substring(t, -6, 1).isin("+", "-")
+    spaced = F.translate(t, "T", " ")
+    normalized = F.when(zoned, spaced).otherwise(F.concat(spaced, F.lit("Z")))
+    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
     return F.when(t.rlike(EVENT_TIME_PATTERN), parsed)
 
 

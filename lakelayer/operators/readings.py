@@ -17,13 +17,14 @@ def type_readings(landing: DataFrame, text_col: str = "timestamp") -> DataFrame:
     event date is always a function of the instant.  Device, measures and
     arrival day pass through unchanged; the device code is not trimmed.
     """
-    instant = event_instant(F.col(text_col))
-    return landing.select(
+    # The instant is computed in its own projection; Catalyst keeps it there
+    # rather than inlining the parse twice into the date below.
+    with_instant = landing.select(
         F.col("CO2_level").cast("bigint").alias("CO2_level"),
         F.col("device"),
         F.col("humidity").cast("bigint").alias("humidity"),
         F.col("temperature").cast("bigint").alias("temperature"),
-        utc_date(instant).alias("timestamp"),
-        instant.alias("detailed_timestamp"),
+        event_instant(F.col(text_col)).alias("detailed_timestamp"),
         F.col("received").cast("date").alias("received"),
-    ).select(*BRONZE.columns)
+    )
+    return with_instant.withColumn("timestamp", utc_date("detailed_timestamp")).select(*BRONZE.columns)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from lakelayer.operators.merge import matched_target, upsert_frames, upsert_metrics
 from lakelayer.schemas import TableSpec
-from lakelayer.sources.paths import has_data_files, join_path
+from lakelayer.sources.paths import has_data_files, join_path, listed_partitions, read_text, write_text
 from lakelayer.sources.tables import read_partition_dirs, read_table
 
 
@@ -150,26 +150,24 @@ def _leading_derived(spec: TableSpec) -> list[str]:
 
 
 def _manifest_path(staging: str) -> str:
-    return join_path(staging, "_touched")
+    return join_path(staging, "_touched.json")
 
 
 def _write_manifest(spark: SparkSession, spec: TableSpec, staging: str, touched: list[tuple]) -> None:
-    rows = [(json.dumps([v.isoformat() if isinstance(v, dt.date) else v for v in t]),) for t in touched]
-    spark.createDataFrame(rows, "partition string").coalesce(1).write.mode("errorifexists").json(
-        _manifest_path(staging)
-    )
+    rows = [[v.isoformat() if isinstance(v, dt.date) else v for v in t] for t in touched]
+    write_text(spark, _manifest_path(staging), json.dumps(rows))
 
 
 def _read_manifest(spark: SparkSession, spec: TableSpec, staging: str) -> list[tuple]:
-    schema = spec.schema
+    kinds = [spec.schema[c].dataType.simpleString() for c in spec.partition_by]
     out = []
-    for row in spark.read.schema("partition string").json(_manifest_path(staging)).collect():
-        vals = json.loads(row["partition"])
-        typed = []
-        for c, v in zip(spec.partition_by, vals):
-            kind = schema[c].dataType.simpleString()
-            typed.append(dt.date.fromisoformat(v) if kind == "date" and v is not None else v)
-        out.append(tuple(typed))
+    for vals in json.loads(read_text(spark, _manifest_path(staging))):
+        out.append(
+            tuple(
+                dt.date.fromisoformat(v) if kind == "date" and v is not None else v
+                for kind, v in zip(kinds, vals)
+            )
+        )
     return out
 
 
@@ -197,7 +195,7 @@ def publish(spark: SparkSession, spec: TableSpec, staging: str, path: str, touch
         )
         return []
     parts = list(spec.partition_by)
-    present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
+    present = set(listed_partitions(spark, spec, staged_path))
     overwrite_partitions(staged, spec, path)
     emptied = [t for t in touched if t not in present]
     clear_partitions(spark, spec, path, emptied)
@@ -263,8 +261,14 @@ def upsert_table(
 
     outcome = UpsertOutcome(created=False, touched=touched, staging=staging)
     if with_metrics:
-        row = upsert_metrics(read_table(spark, spec, path), src, keys, null_safe).collect()[0]
-        outcome.metrics = row.asDict()
+        # Matches can only lie in the touched partitions, so the metrics are
+        # computed there; the rest of the table only adds its row count,
+        # which Parquet answers from file footers.
+        scoped = upsert_metrics(scope, src, keys, null_safe).collect()[0].asDict()
+        total = read_table(spark, spec, path).count()
+        in_scope = scope.count() if parts else total
+        scoped["output_rows"] = total - in_scope + scoped["output_rows"]
+        outcome.metrics = scoped
     merged = upsert_frames(scope, src, keys, null_safe)
     stage(merged, spec, join_path(staging, "data"))
     if parts:

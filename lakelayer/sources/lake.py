@@ -22,7 +22,7 @@ from lakelayer.schemas import (
     SILVER_DDL,
 )
 from lakelayer.session import configure_session
-from lakelayer.sources.paths import join_path
+from lakelayer.sources.paths import content_length, join_path
 
 TABLE_SCHEMAS = {
     "readings": LANDING_READINGS_DDL,
@@ -34,6 +34,25 @@ TABLE_SCHEMAS = {
 }
 
 
+# Inputs smaller than this are not worth a shuffle to spread them.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def spread(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    """Spread an input that reads as fewer tasks than the cluster runs at once.
+
+    A large file with a single row group (or any unsplittable file) is read
+    by one task, and every row-level step after it would run on one core.
+    Such an input is redistributed round-robin before any work; an input
+    that already splits into enough tasks, as a large table of many files
+    does, is left alone.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots or content_length(spark, path) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(slots)
+
+
 class Lake:
     """Typed access to the tables of one lake folder."""
 
@@ -45,7 +64,8 @@ class Lake:
         return join_path(self.root, f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        df = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        return spread(df, self.spark, self.path(name))
 
     def readings(self) -> DataFrame:
         return self.table("readings")

@@ -65,3 +65,81 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def content_length(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a manifest), replacing nothing: the path must be new."""
+    fs, hpath = _fs_and_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _unescape(text: str) -> str:
+    out, i = [], 0
+    while i < len(text):
+        ch = text[i]
+        hexa = text[i + 1:i + 3]
+        if ch == "%" and len(hexa) == 2 and all(c in "0123456789abcdefABCDEF" for c in hexa):
+            out.append(chr(int(text[i + 1:i + 3], 16)))
+            i += 3
+        else:
+            out.append(ch)
+            i += 1
+    return "".join(out)
+
+
+def _typed(text: str, kind: str) -> object:
+    if text == DEFAULT_PARTITION:
+        return None
+    value = _unescape(text)
+    if kind == "date":
+        return dt.date.fromisoformat(value)
+    if kind in ("int", "bigint", "smallint", "tinyint"):
+        return int(value)
+    return value
+
+
+def listed_partitions(spark, spec, path: str) -> list[tuple]:
+    """The partition tuples that have data files under a table folder, from a listing."""
+    fs, hpath = _fs_and_path(spark, path)
+    kinds = [spec.schema[c].dataType.simpleString() for c in spec.partition_by]
+    found: set[tuple] = set()
+    if not fs.exists(hpath):
+        return []
+    files = fs.listFiles(hpath, True)
+    base = hpath.toUri().getPath().rstrip("/")
+    while files.hasNext():
+        p = files.next().getPath()
+        if p.getName().startswith(("_", ".")):
+            continue
+        rel = p.toUri().getPath()[len(base):].strip("/").split("/")[:-1]
+        if len(rel) != len(spec.partition_by):
+            continue
+        values = []
+        for part, col, kind in zip(rel, spec.partition_by, kinds):
+            name, _, text = part.partition("=")
+            if name != col:
+                break
+            values.append(_typed(text, kind))
+        else:
+            found.add(tuple(values))
+    return sorted(found, key=lambda t: tuple((v is None, str(v)) for v in t))

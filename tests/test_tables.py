@@ -137,3 +137,22 @@ def test_partition_filter_prunes_folders(spark, tmp_folder):
 
 def test_gold_spec_keys():
     assert GOLD.partition_by == ("month", "area") and GOLD.keys == ("device", "detailed_timestamp")
+
+
+def test_listed_partitions_read_back_odd_values(spark, tmp_folder):
+    from lakelayer.sources.paths import listed_partitions
+
+    path = f"{tmp_folder}/t"
+    data = [("a", 1, None, 1), ("b", 2, "007", 1), ("c", 3, " Résidentiel ", 2), ("d", 4, "a/b=c%d", 3), ("e", 5, "x:y", 3)]
+    create_table(spark.createDataFrame(data, T.ddl), T, path)
+    got = set(listed_partitions(spark, T, path))
+    assert got == {(1, None), (1, "007"), (2, " Résidentiel "), (3, "a/b=c%d"), (3, "x:y")}
+
+
+def test_upsert_metrics_count_only_touched_partitions(spark, tmp_folder):
+    path = f"{tmp_folder}/t"
+    create_table(spark.createDataFrame([("a", 1, "n", 1), ("b", 2, "s", 2), (None, 3, "s", 2)], T.ddl), T, path)
+    source = spark.createDataFrame([("a", 5, "n", 1), ("z", 6, "n", 1), (None, 7, "n", 1)], T.ddl)
+    out = upsert_table(spark, T, path, source, f"{tmp_folder}/s", with_metrics=True)
+    assert out.metrics == {"source_rows": 3, "inserted_rows": 2, "updated_rows": 1, "output_rows": 5}
+    assert read_table(spark, T, path).count() == 5

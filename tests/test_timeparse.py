@@ -8,6 +8,11 @@ CASES = [
     ("2025-04-01T23:54:05.396Z", dt.datetime(2025, 4, 1, 23, 54, 5, 396000)),
     ("2025-04-01T23:54:05Z", dt.datetime(2025, 4, 1, 23, 54, 5)),
     ("2025-04-01T23:54:05.123456Z", dt.datetime(2025, 4, 1, 23, 54, 5, 123456)),
+    ("2025-04-01T23:54:05.1Z", dt.datetime(2025, 4, 1, 23, 54, 5, 100000)),
+    ("2025-04-01T23:54:05.12+01:00", dt.datetime(2025, 4, 1, 22, 54, 5, 120000)),
+    ("2025-04-01 23:54:05", dt.datetime(2025, 4, 1, 23, 54, 5)),
+    ("2025-13-01T00:00:00Z", None),
+    ("2025-04-01T23:54:05+25:00", None),
     ("2025-04-01 23:54:05.396", dt.datetime(2025, 4, 1, 23, 54, 5, 396000)),
     ("2024-01-02T01:00:00.000+02:00", dt.datetime(2024, 1, 1, 23, 0)),
     ("2025-04-01T20:00:00-05:00", dt.datetime(2025, 4, 2, 1, 0)),
