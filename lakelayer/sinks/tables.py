@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from lakelayer.operators.merge import matched_target, upsert_frames, upsert_metrics
 from lakelayer.schemas import TableSpec
-from lakelayer.sources.paths import has_data_files, join_path, listed_partitions, read_text, write_text
+from lakelayer.sources.files import empty_frame
+from lakelayer.sources.paths import has_data_files, join_path, read_text, write_text
 from lakelayer.sources.tables import read_partition_dirs, read_table
 
 
@@ -75,9 +76,26 @@ def overwrite_partitions(df: DataFrame, spec: TableSpec, path: str) -> None:
 
 
 def stage(df: DataFrame, spec: TableSpec, staging: str) -> DataFrame:
-    """Write the rows to a staging folder and return them read back from it."""
-    _writer(df, spec).mode("errorifexists").save(staging)
-    return read_table(df.sparkSession, spec, staging)
+    """Write the rows to a staging folder and return them read back from it.
+
+    Staged rows are not split into partition folders: only the final publish
+    needs the table's layout, and a staged batch that spans many partitions
+    would otherwise cost one small file per partition and task.  Reading
+    back from reliable storage cuts the lineage, so a lost executor recomputes
+    from the staged files, not from the sources.
+    """
+    _ordered(df, spec).hint("rebalance").write.format("parquet").mode("errorifexists").save(staging)
+    spark = df.sparkSession
+    if not has_data_files(spark, staging):
+        return empty_frame(spark, spec.schema)
+    return spark.read.schema(spec.schema).parquet(staging).select(*spec.columns)
+
+
+def stage_contents(spark: SparkSession, spec: TableSpec, staging: str) -> DataFrame:
+    """Rows previously written by ``stage``."""
+    if not has_data_files(spark, staging):
+        return empty_frame(spark, spec.schema)
+    return spark.read.schema(spec.schema).parquet(staging).select(*spec.columns)
 
 
 def overwrite_table(df: DataFrame, spec: TableSpec, path: str, staging: str) -> None:
@@ -185,7 +203,7 @@ class UpsertOutcome:
 def publish(spark: SparkSession, spec: TableSpec, staging: str, path: str, touched: list[tuple]) -> list[tuple]:
     """Copy staged partitions over the table and clear touched partitions left empty."""
     staged_path = join_path(staging, "data")
-    staged = read_table(spark, spec, staged_path)
+    staged = stage_contents(spark, spec, staged_path)
     if not spec.partition_by:
         (
             _writer(staged, spec)
@@ -195,7 +213,7 @@ def publish(spark: SparkSession, spec: TableSpec, staging: str, path: str, touch
         )
         return []
     parts = list(spec.partition_by)
-    present = set(listed_partitions(spark, spec, staged_path))
+    present = {tuple(r) for r in staged.select(*parts).distinct().collect()}
     overwrite_partitions(staged, spec, path)
     emptied = [t for t in touched if t not in present]
     clear_partitions(spark, spec, path, emptied)
