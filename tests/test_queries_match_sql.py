@@ -10,7 +10,15 @@ from pathlib import Path
 
 import pytest
 
-from lakelayer.plans import estimates, landing_ingest, landing_reports, layer_jobs, layer_reports, spec_jobs
+from lakelayer.plans import (
+    building_blocks,
+    estimates,
+    landing_ingest,
+    landing_reports,
+    layer_jobs,
+    layer_reports,
+    spec_jobs,
+)
 from tests.compare import assert_same, duck
 
 REFERENCE = Path(layer_reports.__file__).parent / "sql" / "reference"
@@ -63,6 +71,23 @@ QUERIES = {
     "partition_value_roundtrip": layer_jobs.partition_value_roundtrip,
     "sql_transform_job": spec_jobs.sql_transform_job,
     "custom_transform_job": spec_jobs.custom_transform_job,
+    "approx_heavy_devices": estimates.approx_heavy_devices,
+    "approx_humidity_quantiles": estimates.approx_humidity_quantiles,
+    "scan_parquet": building_blocks.scan_parquet,
+    "write_create": building_blocks.write_create,
+    "project": building_blocks.project,
+    "derive_columns": building_blocks.derive_columns,
+    "filter_late": building_blocks.filter_late,
+    "enrich_left_join": building_blocks.enrich_left_join,
+    "scan_side_table": building_blocks.scan_side_table,
+    "group_avg": building_blocks.group_avg,
+    "distinct_values": building_blocks.distinct_values,
+    "rank_rows": building_blocks.rank_rows_query,
+    "dedup_keep_first": building_blocks.dedup_keep_first,
+    "parse_date": building_blocks.parse_date,
+    "regex_replace": building_blocks.regex_replace,
+    "parse_timestamp": building_blocks.parse_timestamp,
+    "transform_identity": building_blocks.transform_identity,
 }
 
 
