@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayer.functions.calendar import arrival_delay, calendar_month, calendar_year
-from lakelayer.functions.timeparse import utc_date
 from lakelayer.operators.aggregates import exists_any, group_means, measure_means
 from lakelayer.operators.devices import device_master
 from lakelayer.operators.merge import unmatched_target
@@ -123,38 +122,29 @@ def any_late_rows(spark: SparkSession, root: str, min_delay_days: int = 2) -> Da
 def device_gaps(spark: SparkSession, root: str, min_gap_hours: float = 6.0) -> DataFrame:
     """Periods longer than ``min_gap_hours`` with no cleaned reading from a device.
 
-    Consecutive distinct instants of a device form pairs.  A device may send a
-    large share of all rows, so pairs are found in two steps that never put
-    all of one device's rows in one task: within each (device, UTC day), and
-    then between the last instant of a day and the first of the device's next
-    day with readings, over one summary row per device and day.
+    Consecutive distinct instants of a device form pairs.  Time is cut into
+    buckets ``min_gap_hours`` wide: two instants in one bucket are closer than
+    that, so every reported gap runs from the last instant of a bucket to the
+    first instant of the device's next bucket with readings.  The window
+    therefore runs over one summary row per device and bucket, never over all
+    readings of a device, however many a busy device sends.
     """
+    if min_gap_hours <= 0:
+        raise ValueError("min_gap_hours must be positive")
+    width = int(min_gap_hours * _MICROS_PER_HOUR)
     silver = Lake(spark, root).silver()
-    instants = (
+    buckets = (
         silver.where(F.col("device").isNotNull() & F.col("detailed_timestamp").isNotNull())
-        .select("device", F.col("detailed_timestamp").alias("ts"))
-        .distinct()
-        .withColumn("day", utc_date("ts"))
-    )
-    within = (
-        instants.withColumn(
-            "prev", F.lag("ts").over(Window.partitionBy("device", "day").orderBy("ts"))
-        )
-        .where(F.col("prev").isNotNull())
-        .select("device", F.col("prev").alias("gap_start"), F.col("ts").alias("gap_end"))
-    )
-    days = instants.groupBy("device", "day").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    across = (
-        days.withColumn("prev_last", F.lag("last").over(Window.partitionBy("device").orderBy("day")))
-        .where(F.col("prev_last").isNotNull())
-        .select("device", F.col("prev_last").alias("gap_start"), F.col("first").alias("gap_end"))
+        .groupBy("device", F.floor(F.unix_micros("detailed_timestamp") / F.lit(width)).alias("bucket"))
+        .agg(F.min("detailed_timestamp").alias("first"), F.max("detailed_timestamp").alias("last"))
     )
+    pairs = buckets.select(
+        "device",
+        F.lag("last").over(Window.partitionBy("device").orderBy("bucket")).alias("gap_start"),
+        F.col("first").alias("gap_end"),
+    ).where(F.col("gap_start").isNotNull())
     hours = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(float(_MICROS_PER_HOUR))
-    return (
-        within.unionByName(across)
-        .withColumn("gap_hours", hours.cast("double"))
-        .where(F.col("gap_hours") > F.lit(min_gap_hours))
-    )
+    return pairs.withColumn("gap_hours", hours.cast("double")).where(F.col("gap_hours") > F.lit(min_gap_hours))
 
 
 def rolling_7day_device_humidity(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
