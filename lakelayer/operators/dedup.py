@@ -86,19 +86,21 @@ def silver_rejects(typed: DataFrame, max_delay_days: int = 1) -> DataFrame:
 
     ``duplicate`` for rows after the first of their key, ``no_date`` for a first
     row without an event date and ``late`` for a first row that arrived late.
+
+    No window numbers every row: a key can hold a large share of all rows
+    (a busy device's unparsable times all share one key).  The first copies
+    come from the group-limited ``keep_first``; the duplicates are the
+    multiset difference of all rows and the first copies, which Spark
+    computes as an aggregation over whole rows that combines map-side.
     """
-    ranked = rank_rows(typed)
+    first = keep_first(typed)
     delay = arrival_delay("received", "timestamp")
-    reason = (
-        F.when(F.col(RANK_COL) > 1, F.lit("duplicate"))
-        .when(F.col("timestamp").isNull(), F.lit("no_date"))
-        .when(delay > F.lit(max_delay_days), F.lit("late"))
-    )
-    return (
-        ranked.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .drop(RANK_COL)
-    )
+    duplicates = typed.exceptAll(first).withColumn("reason", F.lit("duplicate"))
+    unkept = first.withColumn(
+        "reason",
+        F.when(F.col("timestamp").isNull(), F.lit("no_date")).when(delay > F.lit(max_delay_days), F.lit("late")),
+    ).where(F.col("reason").isNotNull())
+    return duplicates.unionByName(unkept)
 
 
 def rank_first_losses(typed: DataFrame, max_delay_days: int = 1) -> DataFrame:

@@ -13,8 +13,8 @@ def test_flagship_stays_in_the_jvm_and_prunes_columns(spark, data_dir):
     plan = plan_of(layer_jobs.monthly_area_means_query(spark, f"{data_dir}/sf0.001"))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "WindowGroupLimit" in plan
-    # the device rows are read for four columns plus the landed day, nothing else
-    assert "ReadSchema: struct<code:string,type:string,area:string,customer:string,landed:date>" in plan or "landed" in plan
+    # the device rows are read for the four master columns and the landed day only
+    assert "ReadSchema: struct<code:string,type:string,area:string,customer:string,landed:date>" in plan
 
 
 def test_range_lookup_pushes_filters_to_the_scan(spark, data_dir):
@@ -23,10 +23,20 @@ def test_range_lookup_pushes_filters_to_the_scan(spark, data_dir):
     assert "PushedFilters" in plan and "EqualTo(device,Hq7ZmX2vLk)" in plan
 
 
-def test_dedup_shuffles_once(spark, data_dir):
+def test_dedup_shuffles_the_readings_once(spark, data_dir):
+    from lakelayer.operators.dedup import silver_keep
+    from lakelayer.operators.readings import type_readings
+    from lakelayer.sources.lake import Lake
+
+    readings = spark.read.parquet(Lake(spark, f"{data_dir}/sf0.001").path("readings"))
+    plan = plan_of(silver_keep(type_readings(readings)))
+    assert plan.count("Exchange hashpartitioning(device") == 1
+    # the group limit runs before the exchange too, so repeated copies are cut map-side
+    assert plan.count("WindowGroupLimit") == 2
+
+
+def test_small_device_master_is_broadcast(spark, data_dir):
     df = layer_jobs.monthly_area_means_query(spark, f"{data_dir}/sf0.001")
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
-    # one exchange for the window, one for the final aggregate; the small
-    # device master is broadcast rather than shuffled with the readings
-    assert "BroadcastHashJoin" in final or "BroadcastExchange" in final
+    assert "BroadcastHashJoin" in final
