@@ -34,8 +34,10 @@ TABLE_SCHEMAS = {
 }
 
 
-# Inputs smaller than this are not worth a shuffle to spread them.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
+# Landing inputs smaller than this are not worth a shuffle to spread them.
+SPREAD_MIN_BYTES = 512 * 1024
+# Tables whose rows are raw text to parse; spreading them pays for itself.
+RAW_TABLES = ("readings", "reading_lines")
 
 
 def spread(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
@@ -65,7 +67,9 @@ class Lake:
 
     def table(self, name: str) -> DataFrame:
         df = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
-        return spread(df, self.spark, self.path(name))
+        if name in RAW_TABLES:
+            return spread(df, self.spark, self.path(name))
+        return df
 
     def readings(self) -> DataFrame:
         return self.table("readings")
