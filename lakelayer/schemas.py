@@ -57,8 +57,9 @@ class TableSpec:
     """Schema and layout of a stored table.
 
     ``derived_partitions`` names the partition columns whose value is a
-    function of the key, so a keyed upsert can prune the target to the
-    source's values of those columns before it looks for matches.
+    function of the key, or NULL when a writer lacked it, so a keyed upsert
+    can prune the target to the source's values of those columns (plus the
+    NULL partition) before it looks for matches.
     """
 
     name: str

@@ -158,7 +158,7 @@ def clear_partitions(spark: SparkSession, spec: TableSpec, path: str, partitions
 
 
 def _leading_derived(spec: TableSpec) -> list[str]:
-    """The leading partition columns that are functions of the key."""
+    """The leading partition columns that are functions of the key (or NULL when unknown)."""
     out = []
     for c in spec.partition_by:
         if c not in spec.derived_partitions:
@@ -259,18 +259,18 @@ def upsert_table(
     if parts:
         derived = _leading_derived(spec)
         src_parts = src.select(*parts).distinct()
+        # A row written without its derived partition value (NULL) can hold
+        # any key, so that partition is always searched for matches too.
+        unknown = tuple(None for _ in derived)
         if len(derived) == len(parts):
-            touched_df = src_parts
+            candidates = read_partition_dirs(spark, spec, path, [unknown])
+        elif derived:
+            prefixes = [tuple(r) for r in src.select(*derived).distinct().collect()]
+            candidates = read_partition_dirs(spark, spec, path, prefixes + [unknown])
         else:
-            # Target rows a source key can match lie in the partitions whose
-            # derived columns the source shows; only those folders are read.
-            if derived:
-                prefixes = [tuple(r) for r in src.select(*derived).distinct().collect()]
-                candidates = read_partition_dirs(spark, spec, path, prefixes)
-            else:
-                candidates = read_table(spark, spec, path)
-            hit = matched_target(candidates, src, keys, null_safe).select(*parts)
-            touched_df = src_parts.unionByName(hit).distinct()
+            candidates = read_table(spark, spec, path)
+        hit = matched_target(candidates, src, keys, null_safe).select(*parts)
+        touched_df = src_parts.unionByName(hit).distinct()
         touched = [tuple(r) for r in touched_df.collect()]
         scope = read_partition_dirs(spark, spec, path, touched)
     else:

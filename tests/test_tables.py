@@ -156,3 +156,13 @@ def test_upsert_metrics_count_only_touched_partitions(spark, tmp_folder):
     out = upsert_table(spark, T, path, source, f"{tmp_folder}/s", with_metrics=True)
     assert out.metrics == {"source_rows": 3, "inserted_rows": 2, "updated_rows": 1, "output_rows": 5}
     assert read_table(spark, T, path).count() == 5
+
+
+def test_rows_stored_without_their_derived_partition_are_still_matched(spark, tmp_folder):
+    # month follows from the key, but one stored row lacks it (NULL partition)
+    path = f"{tmp_folder}/t"
+    create_table(spark.createDataFrame([("a", 1, "n", None), ("b", 2, "n", 1)], T.ddl), T, path)
+    source = spark.createDataFrame([("a", 9, "n", 1)], T.ddl)
+    out = upsert_table(spark, T, path, source, f"{tmp_folder}/s")
+    assert rows(read_table(spark, T, path)) == [("a", 9, "n", 1), ("b", 2, "n", 1)]
+    assert (None, "n") in out.emptied
