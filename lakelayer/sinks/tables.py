@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from lakelayer.operators.merge import matched_target, upsert_frames, upsert_metrics
 from lakelayer.schemas import TableSpec
 from lakelayer.sources.files import empty_frame
-from lakelayer.sources.paths import has_data_files, join_path, read_text, write_text
+from lakelayer.sources.paths import has_data_files, join_path, partition_path, path_exists, read_text, write_text
 from lakelayer.sources.tables import read_partition_dirs, read_table
 
 
@@ -132,29 +132,54 @@ def _sql_literal(value: object) -> str:
 def clear_partitions(spark: SparkSession, spec: TableSpec, path: str, partitions: Sequence[tuple]) -> None:
     """Empty the named partitions of a table.
 
-    Spark's own static-partition ``INSERT OVERWRITE`` replaces each partition
-    with an empty result, through a short-lived external catalog entry over
-    the table's folder.  Dropping the entry keeps the data.
+    Spark's own ``INSERT OVERWRITE`` replaces each partition with an empty
+    result, through a short-lived external catalog entry over the table's
+    folder (dropping the entry keeps the data).  A static partition spec
+    cannot hold NULL for a non-string column, so such a partition is cleared
+    through an entry located at its own folder instead, which leaves one
+    empty file there.
     """
     if not partitions:
         return
-    name = f"lakelayer_clear_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
-    part_cols = ", ".join(f"`{c}`" for c in spec.partition_by)
-    data_cols = [f for f in spec.schema.fields if f.name not in spec.partition_by]
-    select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-    location = path.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({part_cols}) LOCATION '{location}'")
-    try:
-        for values in partitions:
-            spec_sql = ", ".join(
-                f"`{c}` = {_sql_literal(v)}" for c, v in zip(spec.partition_by, values)
-            )
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION ({spec_sql}) SELECT {select} WHERE false"
-            )
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    kinds = {f.name: f.dataType.simpleString() for f in spec.schema.fields}
+    data_fields = [f for f in spec.schema.fields if f.name not in spec.partition_by]
+    data_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
+    empty_select = ", ".join(
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_fields
+    )
+    by_spec = [
+        t for t in partitions
+        if all(v is not None or kinds[c] == "string" for c, v in zip(spec.partition_by, t))
+    ]
+    by_folder = [t for t in partitions if t not in by_spec]
+    if by_spec:
+        name = f"lakelayer_clear_{uuid.uuid4().hex[:12]}"
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+        part_cols = ", ".join(f"`{c}`" for c in spec.partition_by)
+        spark.sql(
+            f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({part_cols}) "
+            f"LOCATION {_sql_literal(path)}"
+        )
+        try:
+            for values in by_spec:
+                spec_sql = ", ".join(
+                    f"`{c}` = {_sql_literal(v)}" for c, v in zip(spec.partition_by, values)
+                )
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {name} PARTITION ({spec_sql}) SELECT {empty_select} WHERE false"
+                )
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    for values in by_folder:
+        folder = partition_path(path, spec.partition_by, values)
+        if not path_exists(spark, folder):
+            continue
+        name = f"lakelayer_clear_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE TABLE {name} ({data_ddl}) USING parquet LOCATION {_sql_literal(folder)}")
+        try:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT {empty_select} WHERE false")
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def _leading_derived(spec: TableSpec) -> list[str]:
