@@ -143,3 +143,11 @@ def listed_partitions(spark, spec, path: str) -> list[tuple]:
         else:
             found.add(tuple(values))
     return sorted(found, key=lambda t: tuple((v is None, str(v)) for v in t))
+
+
+def child_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the entries directly under a folder (empty if it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return set()
+    return {st.getPath().getName() for st in fs.listStatus(hpath)}
