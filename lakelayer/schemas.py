@@ -13,7 +13,7 @@ LANDING_READINGS_DDL = (
     "temperature bigint, received date"
 )
 
-# The declared contract of landing readings: which columns must carry values.
+# Declared schema of landing readings: name, type and whether a value is required.
 LANDING_READINGS_DECLARED = (
     ("CO2_level", "bigint", False),
     ("device", "string", True),

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what DuckDB computes from the same tables.
+"""Each query with expected-result SQL returns exactly what DuckDB computes from the same tables.
 
 Runs on the smallest scale and on the ``odd`` copy, whose tables carry NULLs,
 repeated rows and repeated keys.
@@ -21,7 +21,7 @@ from lakelayer.plans import (
 )
 from tests.compare import assert_same, duck
 
-REFERENCE = Path(layer_reports.__file__).parent / "sql" / "reference"
+EXPECTED = Path(layer_reports.__file__).parent / "sql" / "expected"
 
 QUERIES = {
     "device_daily_stats": layer_reports.device_daily_stats,
@@ -91,14 +91,14 @@ QUERIES = {
 }
 
 
-def test_every_reference_has_a_query():
-    assert {p.stem for p in REFERENCE.glob("*.sql")} <= set(QUERIES)
+def test_every_expected_result_has_a_query():
+    assert {p.stem for p in EXPECTED.glob("*.sql")} <= set(QUERIES)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference(spark, data_dir, scale, name):
+def test_query_matches_expected_sql(spark, data_dir, scale, name):
     folder = f"{data_dir}/{scale}"
     got = QUERIES[name](spark, folder).toPandas()
-    want = duck(folder).execute((REFERENCE / f"{name}.sql").read_text()).df()
+    want = duck(folder).execute((EXPECTED / f"{name}.sql").read_text()).df()
     assert_same(got, want)
