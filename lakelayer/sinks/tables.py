@@ -32,7 +32,15 @@ from pyspark.sql import functions as F
 from lakelayer.operators.merge import matched_target, upsert_frames, upsert_metrics
 from lakelayer.schemas import TableSpec
 from lakelayer.sources.files import empty_frame
-from lakelayer.sources.paths import has_data_files, join_path, partition_path, path_exists, read_text, write_text
+from lakelayer.sources.paths import (
+    has_data_files,
+    join_path,
+    partition_path,
+    path_exists,
+    read_text,
+    remove_run_folder,
+    write_text,
+)
 from lakelayer.sources.tables import read_partition_dirs, read_table
 
 
@@ -112,6 +120,7 @@ def overwrite_table(df: DataFrame, spec: TableSpec, path: str, staging: str) ->
         .option("partitionOverwriteMode", "static")
         .save(path)
     )
+    remove_run_folder(df.sparkSession, staging)
 
 
 def _sql_literal(value: object) -> str:
@@ -278,6 +287,7 @@ def upsert_table(
         if with_metrics:
             n = src.count()
             outcome.metrics = {"source_rows": n, "inserted_rows": n, "updated_rows": 0, "output_rows": n}
+        remove_run_folder(spark, staging)
         return outcome
 
     parts = list(spec.partition_by)
@@ -318,6 +328,8 @@ def upsert_table(
         _write_manifest(spark, spec, staging, touched)
     if publish_step:
         outcome.emptied = publish(spark, spec, staging, path, touched)
+        # Published: the staged copy made by this run is no longer needed.
+        remove_run_folder(spark, staging)
     return outcome
 
 

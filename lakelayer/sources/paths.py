@@ -151,3 +151,14 @@ def child_names(spark: SparkSession, path: str) -> set[str]:
     if not fs.exists(hpath):
         return set()
     return {st.getPath().getName() for st in fs.listStatus(hpath)}
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that this same run created and no longer needs.
+
+    Only ever called with folders a job made for itself earlier in the same
+    run (unique run ids), never with a table, a setting or a user path.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -166,3 +166,13 @@ def test_rows_stored_without_their_derived_partition_are_still_matched(spark, tm
     out = upsert_table(spark, T, path, source, f"{tmp_folder}/s")
     assert rows(read_table(spark, T, path)) == [("a", 9, "n", 1), ("b", 2, "n", 1)]
     assert (None, "n") in out.emptied
+
+
+def test_staging_is_kept_only_until_published(spark, tmp_folder):
+    path = f"{tmp_folder}/t"
+    create_table(spark.createDataFrame([("a", 1, "n", 1)], T.ddl), T, path)
+    source = spark.createDataFrame([("a", 2, "n", 1)], T.ddl)
+    upsert_table(spark, T, path, source, f"{tmp_folder}/stopped", publish_step=False)
+    assert os.path.isdir(f"{tmp_folder}/stopped")
+    upsert_table(spark, T, path, source, f"{tmp_folder}/done")
+    assert not os.path.exists(f"{tmp_folder}/done")
