@@ -18,15 +18,17 @@ gold            silver plus month and device attributes     month, area
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakelayer.functions.calendar import arrival_delay
 from lakelayer.operators.aggregates import group_means
-from lakelayer.operators.dedup import silver_keep, silver_rejects
-from lakelayer.operators.devices import conflicting_rows, latest_states
+from lakelayer.operators.dedup import RANK_COL, rank_rows, silver_keep, silver_rejects
+from lakelayer.operators.devices import conflicting_rows, device_master, latest_states
 from lakelayer.operators.enrich import enrich_readings
 from lakelayer.operators.readings import type_readings
 from lakelayer.schemas import (
@@ -46,8 +48,8 @@ from lakelayer.sinks.tables import (
     overwrite_table,
     upsert_table,
 )
-from lakelayer.sources.files import scan_partitions, scan_json
-from lakelayer.sources.paths import join_path
+from lakelayer.sources.files import scan_json, scan_partitions
+from lakelayer.sources.paths import has_data_files, join_path
 from lakelayer.sources.tables import read_table, read_table_partitions
 
 DEVICE_CONFLICTS = TableSpec(
@@ -112,8 +114,6 @@ class LayerPaths:
 
 
 def _run_id() -> str:
-    import uuid
-
     return uuid.uuid4().hex[:12]
 
 
@@ -315,12 +315,9 @@ def replay_kept_rows(typed: DataFrame, max_delay_days: int = 1) -> DataFrame:
     kept rows with a NULL key part never match and all remain.  Catching up
     several days in one run therefore equals running them one by one.
     """
-    from lakelayer.operators.dedup import RANK_COL, rank_rows
-
     per_day = rank_rows(typed, keys=("device", "detailed_timestamp", "received"))
     kept = per_day.where(
-        (F.col(RANK_COL) == 1)
-        & (F.datediff("received", "timestamp") <= F.lit(max_delay_days))
+        (F.col(RANK_COL) == 1) & (arrival_delay("received", "timestamp") <= F.lit(max_delay_days))
     ).drop(RANK_COL)
     null_key = F.col("device").isNull() | F.col("detailed_timestamp").isNull()
     newest_first = Window.partitionBy("device", "detailed_timestamp").orderBy(F.col("received").desc())
@@ -373,8 +370,6 @@ def _progress_path(paths: LayerPaths) -> str:
 
 
 def finished_days(spark: SparkSession, paths: LayerPaths) -> list[dt.date]:
-    from lakelayer.sources.paths import has_data_files
-
     path = _progress_path(paths)
     if not has_data_files(spark, path):
         return []
@@ -393,7 +388,5 @@ def monthly_area_means(readings: DataFrame, feed: DataFrame) -> DataFrame:
     Type every reading, keep each key's first copy, drop it if late, enrich
     with the device master and average per calendar month and area.
     """
-    from lakelayer.operators.devices import device_master
-
     gold = enrich_readings(silver_keep(type_readings(readings)), device_master(feed))
     return month_area_means(gold)

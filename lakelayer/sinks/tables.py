@@ -27,7 +27,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakelayer.operators.merge import matched_target, upsert_frames, upsert_metrics
 from lakelayer.schemas import TableSpec
@@ -331,7 +330,3 @@ def upsert_table(
         # Published: the staged copy made by this run is no longer needed.
         remove_run_folder(spark, staging)
     return outcome
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))
