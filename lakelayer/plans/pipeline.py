@@ -356,10 +356,7 @@ def replay_arrival_days(
         bronze = read_table_partitions(spark, BRONZE, paths.bronze, "received", chunk)
         kept = replay_kept_rows(bronze)
         silver_out = upsert_table(spark, SILVER, paths.silver, kept, paths.staging("silver", run_id))
-        dates = silver_event_dates(silver_out) if not silver_out.created else sorted(
-            {r[0] for r in kept.select("timestamp").distinct().collect() if r[0] is not None}
-        )
-        upsert_gold(spark, paths, dates, master=master, run_id=run_id)
+        upsert_gold(spark, paths, silver_event_dates(silver_out), master=master, run_id=run_id)
         record_finished(spark, paths, chunk)
         done.extend(chunk)
     return done

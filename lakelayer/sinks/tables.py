@@ -282,7 +282,8 @@ def upsert_table(
     src = stage(source, spec, join_path(staging, "batch"))
     if not has_data_files(spark, path):
         create_table(src, spec, path)
-        outcome = UpsertOutcome(created=True, staging=staging)
+        written = [tuple(r) for r in src.select(*spec.partition_by).distinct().collect()] if spec.partition_by else []
+        outcome = UpsertOutcome(created=True, touched=written, staging=staging)
         if with_metrics:
             n = src.count()
             outcome.metrics = {"source_rows": n, "inserted_rows": n, "updated_rows": 0, "output_rows": n}
