@@ -44,7 +44,7 @@ from lakelayer.sinks.tables import (
 )
 from lakelayer.sources.files import scan, scan_partitions
 from lakelayer.sources.paths import join_path
-from lakelayer.sources.tables import partition_filter, read_table
+from lakelayer.sources.tables import read_table, read_table_partitions
 
 TABLE_FORMATS = ("table", "parquet")
 TABLE_MODES = ("merge", "overwrite", "append")
@@ -171,10 +171,9 @@ class JobRunner:
         options = {k: self.spec.resolve(v) for k, v in ex.options.items()}
         if ex.format in TABLE_FORMATS and ex.schema and ex.partitions:
             table = TableSpec("source", ex.schema, partition_by=ex.partitions)
-            df = read_table(spark, table, path)
             if dates:
-                df = df.where(partition_filter(ex.source_partition, dates))
-            return df
+                return read_table_partitions(spark, table, path, ex.source_partition, dates)
+            return read_table(spark, table, path)
         if dates:
             root = options.pop("basePath", path)
             return scan_partitions(spark, root, ex.source_partition, dates, ex.format, ex.schema, options)

@@ -85,3 +85,19 @@ def test_csv_report_with_run_date_replaces_its_folder(spark, tmp_folder):
     assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 1
     back = spark.read.schema("m int, area string").option("header", "true").csv(folder)
     assert sorted(tuple(r) for r in back.collect()) == [(1, "a"), (2, None)]
+
+
+def test_dated_table_extract_reads_only_those_partitions(spark, tmp_folder):
+    src = f"{tmp_folder}/src"
+    spark.createDataFrame(
+        [("x", 1, dt.date(2025, 1, 1)), ("y", 2, dt.date(2025, 1, 2))], "k string, v bigint, day date"
+    ).write.partitionBy("day").parquet(src)
+    spec = {
+        "env": "test",
+        "extract": {"format": "table", "load": src, "schema": "k string, v bigint, day date",
+                    "partitions": ["day"], "source_partition": "day"},
+        "load": {"format": "table", "mode": "overwrite", "load_path": f"{tmp_folder}/out",
+                 "schema": "k string, v bigint, day date"},
+    }
+    runner = JobRunner(spec, [dt.date(2025, 1, 2), dt.date(2030, 1, 1)])
+    assert [tuple(r) for r in runner.extract(spark).collect()] == [("y", 2, dt.date(2025, 1, 2))]
