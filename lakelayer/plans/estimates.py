@@ -29,10 +29,10 @@ def approx_distinct_devices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_humidity_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated median and 90th percentile of humidity per calendar month and area."""
+    """Estimated median and 90th percentile of humidity per stored calendar month and area."""
     gold = Lake(spark, root).gold().where(F.col("humidity").isNotNull())
     q = F.percentile_approx("humidity", [0.5, 0.9], QUANTILE_ACCURACY)
-    return gold.groupBy(calendar_month("timestamp").alias("month"), "area").agg(q.alias("q")).select(
+    return gold.groupBy("month", "area").agg(q.alias("q")).select(
         "month",
         "area",
         F.col("q")[0].cast("double").alias("p50_est"),

@@ -1,7 +1,7 @@
 -- Exact median and 90th percentile of humidity per calendar month and area:
 -- the smallest value v with at least q times n values at most v.
 WITH g AS (
-  SELECT CAST(month("timestamp") AS INTEGER) AS month, area, humidity FROM gold_prior WHERE humidity IS NOT NULL
+  SELECT month, area, humidity FROM gold_prior WHERE humidity IS NOT NULL
 ), c AS (
   SELECT month, area, humidity,
          count(*) OVER (PARTITION BY month, area ORDER BY humidity RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
