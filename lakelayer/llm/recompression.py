@@ -67,13 +67,14 @@ def _least_between(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np
 
 
 def anchors(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window start, the number of its anchor's occurrence and the anchor's name.
+    """For each window start, the number of its anchor's occurrence and a hash of the words that decided it.
 
     ``words`` holds a hash for each word and gaps around each text.
     """
     levels = [(words, np.arange(len(words)), np.arange(1, len(words) + 1))]
     for level in range(LEVELS):
         levels.append(_named_pairs(*_named_runs(*levels[-1]), level))
+    hashes = RangeHashes(words)
     occurrence, anchor = np.empty(len(starts), np.int64), np.empty(len(starts), np.uint64)
     left = np.arange(len(starts))
     for level in range(LEVELS, -1, -1):
@@ -85,7 +86,7 @@ def anchors(words: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndar
         ordered = (mixed(names) & ~bits) | np.arange(len(names), dtype=np.uint64)
         best = (_least_between(ordered, first[found], end[found]) & bits).astype(np.int64)
         occurrence[left[found]] = best * (LEVELS + 1) + level
-        anchor[left[found]] = mixed(names[best] + np.uint64(level))
+        anchor[left[found]] = hashes.of(low[best], high[best])
         left = left[~found]
     return occurrence, anchor
 
@@ -114,6 +115,7 @@ def _open_windows(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
             blocks = batch.column(2)
             for row, end, data, offsets in pieces(batch.column(1)):
                 from_, to, firsts = word_bounds(data, offsets)
@@ -144,9 +146,10 @@ def later_ranges_of(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     blocks = classify(docs.mapInArrow(_blocks(window), BLOCK_SCHEMA))
     whole = blocks.where("not is_first").select("id", "start", "n")
     left = blocks.where("is_first and texts > 1").groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("blocks"))
-    windows = docs.join(left, "id").select("id", "text", "blocks").mapInArrow(
+    # An outer join, so that this and the later join of texts share one shuffle.
+    windows = docs.join(left, "id", "left").select("id", "text", "blocks").mapInArrow(
         _open_windows(window), "hash long, id long, start int"
-    ).checkpoint()
+    )
     firsts = (
         windows.groupBy("hash")
         .agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("places"))

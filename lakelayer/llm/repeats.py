@@ -70,7 +70,6 @@ def classify(blocks: DataFrame) -> DataFrame:
         shared.join(names.join(texts, "anchor"), ["anchor", "name"])
         .withColumn("is_first", F.struct("id", "start") == F.col("first"))
         .drop("first")
-        .checkpoint()
     )
 
 

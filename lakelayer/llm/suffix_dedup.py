@@ -59,9 +59,11 @@ def _blocks(window: int, anchor: int):
 def _open_texts(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
+            columns = [batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)]
             rows = [
                 (id_, b["anchor"], b["start"], text[b["start"] : b["start"] + b["n"] - 1 + window], b["texts"])
-                for id_, text, blocks in zip(*(c.to_pylist() for c in batch.columns))
+                for id_, text, blocks in zip(*(c.to_pylist() for c in columns))
                 for b in blocks
             ]
             for at in range(0, len(rows), 4096):
@@ -149,11 +151,11 @@ def repeated_ranges_of(docs: DataFrame, window: int = WINDOW_BYTES, anchor: int
     left = blocks.where("is_first and texts > 1").groupBy("id").agg(
         F.collect_list(F.struct("anchor", "start", "n", "texts")).alias("blocks")
     )
+    # An outer join, so that this and the later join of texts share one shuffle.
     texts = (
-        docs.join(left, "id")
-        .select("id", F.encode("text", "UTF-8"), "blocks")
+        docs.join(left, "id", "left")
+        .select("id", "text", "blocks")
         .mapInArrow(_open_texts(window), "id long, anchor long, start int, text binary, texts long")
-        .checkpoint()
     )
     sharded = (
         texts.where(F.col("texts") <= SHARD_TEXTS)
