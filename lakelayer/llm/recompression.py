@@ -25,7 +25,7 @@ from lakelayer.llm.repeats import BLOCK_SCHEMA, block_batch, classify, covered,
 from lakelayer.llm.text_arrays import RangeHashes, mixed, pieces, repeated_ranges, word_bounds, word_hashes
 
 WINDOW_WORDS = 20
-LEVELS = 2
+LEVELS = 1  # more levels give rarer anchors but shorter blocks
 
 _GAP = np.uint64(0)  # the name of the places before, between and after texts
 

@@ -55,21 +55,24 @@ def block_batch(
 
 
 def classify(blocks: DataFrame) -> DataFrame:
-    """Blocks whose anchor occurs more than once, with their standing.
+    """Blocks that repeat or may do so, as (id, start, n, anchor, is_first, copies, texts).
 
     ``is_first``: the block is the first of its text, by id and start.
     ``copies``: blocks with this text. ``texts``: different texts around the anchor.
+    Blocks without a copy whose anchor has no other text are left out.
     """
     again = blocks.groupBy("anchor").agg(F.count("*").alias("blocks")).where("blocks > 1").select("anchor")
-    shared = blocks.join(again, "anchor", "left_semi").checkpoint()
+    shared = blocks.join(again, "anchor", "left_semi")
     names = shared.groupBy("anchor", "name").agg(
-        F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies")
+        F.min(F.struct("id", "start")).alias("first"), F.count("*").cast("int").alias("copies")
     )
-    texts = names.groupBy("anchor").agg(F.count("*").alias("texts"))
+    texts = names.groupBy("anchor").agg(F.count("*").cast("int").alias("texts"))
     return (
         shared.join(names.join(texts, "anchor"), ["anchor", "name"])
         .withColumn("is_first", F.struct("id", "start") == F.col("first"))
-        .drop("first")
+        .where("copies > 1 or texts > 1")
+        .select("id", "start", "n", "anchor", "is_first", "copies", "texts")
+        .checkpoint()
     )
 
 

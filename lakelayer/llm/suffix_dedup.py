@@ -73,7 +73,7 @@ def _open_texts(window: int):
     return run
 
 
-_OPEN = pa.schema([("id", pa.int64()), ("anchor", pa.int64()), ("start", pa.int32()), ("text", pa.binary()), ("texts", pa.int64())])
+_OPEN = pa.schema([("id", pa.int64()), ("anchor", pa.int64()), ("start", pa.int32()), ("text", pa.binary()), ("texts", pa.int32())])
 
 
 def _shard_repeats(window: int):
@@ -155,7 +155,7 @@ def repeated_ranges_of(docs: DataFrame, window: int = WINDOW_BYTES, anchor: int
     texts = (
         docs.join(left, "id", "left")
         .select("id", "text", "blocks")
-        .mapInArrow(_open_texts(window), "id long, anchor long, start int, text binary, texts long")
+        .mapInArrow(_open_texts(window), "id long, anchor long, start int, text binary, texts int")
     )
     sharded = (
         texts.where(F.col("texts") <= SHARD_TEXTS)
