@@ -44,12 +44,15 @@ def shingles_of(words: Column) -> Column:
 
 def simhash(shingles: Column) -> Column:
     """64-bit fingerprint: each bit is the majority of that bit over the shingles, by their count."""
-    votes = lambda bit: F.aggregate(shingles, F.lit(0), lambda total, h: total + F.getbit(h, bit).cast("int") * 2 - 1)
-    return F.aggregate(
+    votes = lambda s, bit: F.aggregate(s, F.lit(0), lambda total, h: total + F.getbit(h, bit).cast("int") * 2 - 1)
+    value = lambda bit: F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    majority = lambda s: F.aggregate(
         F.sequence(F.lit(0), F.lit(63)),
         F.lit(0).cast("long"),
-        lambda bits, bit: bits.bitwiseOR(F.when(votes(bit) > 0, F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(0)),
+        lambda bits, bit: bits.bitwiseOR(F.when(votes(s, bit) > 0, value(bit)).otherwise(0)),
     )
+    # As the element of an outer array, the list of shingles is built once and not for every bit.
+    return F.transform(F.array(shingles), majority)[0]
 
 
 def blocks(fingerprint: Column) -> Column:

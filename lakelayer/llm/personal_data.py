@@ -5,8 +5,8 @@ found by pattern. They are also the seeds of a bootstrap: the word before a seed
 becomes a lexical pattern of its kind. Spark scores patterns and instances in
 turns on the graph between them. A pattern is as good as the instances it finds,
 an instance as good as its best pattern. Spans in looser formats, such as
-``name [at] host.org`` or a phone number without a plus sign, are accepted where
-a pattern of high confidence stands before them.
+``name [at] host.org`` or a phone number without a plus sign, are accepted if a
+pattern of high confidence stands before them at one place at least.
 """
 
 from __future__ import annotations
@@ -148,9 +148,10 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     kind = source.schema["id"].dataType.simpleString()
     found = source.mapInArrow(_find, f"id {kind}, spans {_SPAN_SQL}").checkpoint()
     flat = found.select("id", F.inline("spans"))
+    loose = flat.where("not seed")
+    trusted = loose.join(pattern_confidence(flat), ["kind", "pattern"]).select("kind", "instance").distinct()
     revealed = (
-        flat.where("not seed")
-        .join(pattern_confidence(flat), ["kind", "pattern"])
+        loose.join(trusted, ["kind", "instance"])
         .groupBy("id")
         .agg(F.collect_list(F.struct("kind", "start", "end", "pattern", "instance", "seed")).alias("more"))
     )
