@@ -31,6 +31,7 @@ READING_LINE_FIELDS = (
 # declared type accepts.
 _ACCEPTED_KIND = {"string": "STRING", "bigint": "BIGINT"}
 
+_END_MARK = "end of landing line"
 _EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
@@ -39,8 +40,18 @@ def stripped(line: Column) -> Column:
 
 
 def parsed_line(line: Column) -> Column:
-    """The line as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(stripped(line))
+    """The line as a VARIANT, or NULL when it is not exactly one JSON value.
+
+    The parser ignores what follows a first value. So the line is parsed as the
+    first element of an array that an end mark closes: text after the value
+    moves the mark from its place or breaks the array.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), stripped(line), F.lit(f',"{_END_MARK}"]')))
+    whole = lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == _END_MARK) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant"),
+    )
+    return F.transform(F.array(marked), whole)[0]
 
 
 def line_reason(line: Column, parsed: Column) -> Column:
@@ -67,11 +78,10 @@ def decode_lines(
     keep: Sequence[str] = ("received", "file_name", "line_no"),
 ) -> DataFrame:
     """Readable lines decoded into the declared fields, beside the ``keep`` columns."""
-    with_parsed = lines.select(*keep, F.col(line_col).alias("_line"), parsed_line(F.col(line_col)).alias("_v"))
-    readable = with_parsed.where(line_reason(F.col("_line"), F.col("_v")).isNull())
-    return readable.select(
-        *keep, *[declared_field(F.col("_v"), name, kind).alias(name) for name, kind in fields]
-    )
+    # Parsed as the element of an array, a line is parsed once for its check and all its fields.
+    objects = F.filter(F.array(parsed_line(F.col(line_col))), lambda v: F.schema_of_variant(v).startswith("OBJECT<"))
+    decoded = F.transform(objects, lambda v: F.struct(*(declared_field(v, name, kind).alias(name) for name, kind in fields)))
+    return lines.select(*keep, F.inline(decoded))
 
 
 def quarantine_lines(
@@ -80,8 +90,5 @@ def quarantine_lines(
     keep: Sequence[str] = ("received", "file_name", "line_no"),
 ) -> DataFrame:
     """Lines that are not one JSON object, unchanged, with the reason."""
-    reason = line_reason(F.col(line_col), parsed_line(F.col(line_col)))
-    return (
-        lines.select(*keep, F.col(line_col), reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    reasons = F.transform(F.array(parsed_line(F.col(line_col))), lambda v: line_reason(F.col(line_col), v))
+    return lines.select(*keep, F.col(line_col), F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"))

@@ -43,10 +43,15 @@ def event_instant(text: Column | str) -> Column:
     return F.when(t.rlike(EVENT_TIME_PATTERN), parsed)
 
 
+def whole_steps(micros: Column, step: int) -> Column:
+    """How many whole steps fit, rounded down, in integers: doubles are too coarse in far years."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(step)), F.lit(step))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     micros = F.unix_micros(_as_col(instant))
-    return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(whole_steps(micros, _MICROS_PER_DAY).cast("int"))
 
 
 def has_utc_offset(text: Column | str) -> Column:

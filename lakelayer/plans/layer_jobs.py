@@ -97,7 +97,7 @@ def _report(spark: SparkSession, root: str, labeled: bool, run_date: dt.date | N
     folder = write_csv_report(report, paths.reports, run_date or REPORT_RUN_DATE)
     return (
         spark.read.schema(struct_of(ddl))
-        .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", nullValue="\u0001", emptyValue="")
         .csv(folder)
     )
 

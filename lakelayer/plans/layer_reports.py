@@ -38,7 +38,7 @@ def device_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 def hour_start(instant: str) -> F.Column:
     """The instant truncated to its UTC hour, independent of the session zone."""
     micros = F.unix_micros(F.col(instant))
-    return F.timestamp_micros(F.floor(micros / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
 
 
 def device_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:

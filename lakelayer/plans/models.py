@@ -6,7 +6,7 @@ products), so they scale with the data like any other report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayer.sources.lake import Lake
@@ -67,11 +67,10 @@ def humidity_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     return humidity_anomalies(Lake(spark, root).silver())
 
 
-def co2_forecast(gold: DataFrame, history_days: int = 56, horizon_days: int = 7) -> DataFrame:
+def co2_forecast(gold: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Next-week daily mean CO2 per area: linear trend plus day-of-week effect.
 
-    Per area, daily means over the last ``history_days`` days with data are
-    fitted by least squares (closed form from sums), the mean residual per
+    Per area, the daily means of the whole history are fitted by least squares (closed form from sums), the mean residual per
     weekday is added back, and the next ``horizon_days`` days after the
     area's last day are forecast.
     """
@@ -81,11 +80,7 @@ def co2_forecast(gold: DataFrame, history_days: int = 56, horizon_days: int = 7)
         .agg(F.avg("CO2_level").alias("y"))
         .withColumn("t", F.unix_date("day").cast("double"))
     )
-    last = Window.partitionBy("area")
-    recent = daily.withColumn("last_t", F.max("t").over(last)).where(
-        F.col("t") > F.col("last_t") - F.lit(history_days)
-    )
-    fit = recent.groupBy("area").agg(
+    fit = daily.groupBy("area").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("t").alias("mt"),
         F.avg("y").alias("my"),
@@ -98,7 +93,7 @@ def co2_forecast(gold: DataFrame, history_days: int = 56, horizon_days: int = 7)
     ).withColumn("intercept", F.col("my") - F.col("slope") * F.col("mt"))
     params = fit.select(F.col("area").alias("_area"), "slope", "intercept")
     resid = (
-        recent.join(params, recent["area"].eqNullSafe(params["_area"]))
+        daily.join(params, daily["area"].eqNullSafe(params["_area"]))
         .drop("_area")
         .withColumn("dow", F.dayofweek("day"))
         .groupBy("area", "dow")

@@ -22,7 +22,7 @@ SELECT CAST(CO2_level AS BIGINT) AS CO2_level,
        device,
        CAST(humidity AS BIGINT) AS humidity,
        CAST(temperature AS BIGINT) AS temperature,
-       date_from_unix_date(CAST(floor(unix_micros(instant) / 86400000000) AS INT)) AS timestamp,
+       date_from_unix_date(CAST((unix_micros(instant) - pmod(unix_micros(instant), 86400000000)) DIV 86400000000 AS INT)) AS timestamp,
        instant AS detailed_timestamp,
        CAST(received AS DATE) AS received
 FROM parsed

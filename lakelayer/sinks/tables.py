@@ -13,14 +13,15 @@ job that rewrites only the partitions it touches:
    partitions that ended up empty are cleared with a static
    ``INSERT OVERWRITE ... PARTITION`` so a moved row cannot appear twice.
 
-Publishing is idempotent, so a failed publish is resumed from staging with
-``resume_publish``.  Untouched partitions keep their files.  The design
+Publishing is idempotent. A note beside the table names the staging folder while
+a publish runs, and the next upsert first finishes a publish that was cut off.  Untouched partitions keep their files.  The design
 assumes one writer per table; a reader may see a half-published table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
 from collections.abc import Mapping, Sequence
@@ -28,10 +29,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelayer.operators.merge import matched_target, upsert_frames, upsert_metrics
+from lakelayer.operators.merge import duplicate_source_matches, matched_target, upsert_frames, upsert_metrics
 from lakelayer.schemas import TableSpec
 from lakelayer.sources.files import empty_frame
 from lakelayer.sources.paths import (
+    child_names,
     has_data_files,
     join_path,
     partition_path,
@@ -256,7 +258,28 @@ def publish(spark: SparkSession, spec: TableSpec, staging: str, path: str, touch
 def resume_publish(spark: SparkSession, spec: TableSpec, staging: str, path: str) -> list[tuple]:
     """Finish an upsert whose publish step failed, from its staging folder."""
     touched = _read_manifest(spark, spec, staging) if spec.partition_by else []
-    return publish(spark, spec, staging, path, touched)
+    emptied = publish(spark, spec, staging, path, touched)
+    if path_exists(spark, _note(path, staging, "begun")) and not path_exists(spark, _note(path, staging, "done")):
+        write_text(spark, _note(path, staging, "done"), "")
+    return emptied
+
+
+def _notes(path: str) -> str:
+    """The folder beside a table that holds a note for each publish not known to have ended."""
+    return f"{path.rstrip('/')}.publishes"
+
+
+def _note(path: str, staging: str, state: str) -> str:
+    return join_path(_notes(path), f"{hashlib.sha256(staging.encode()).hexdigest()[:16]}.{state}")
+
+
+def finish_publishes(spark: SparkSession, spec: TableSpec, path: str) -> int:
+    """Finish what earlier runs began to publish and did not end; return how many there were."""
+    names = child_names(spark, _notes(path)) if path_exists(spark, _notes(path)) else set()
+    left = [n for n in names if n.endswith(".begun") and n.replace(".begun", ".done") not in names]
+    for name in left:
+        resume_publish(spark, spec, read_text(spark, join_path(_notes(path), name)), path)
+    return len(left)
 
 
 def upsert_table(
@@ -279,6 +302,7 @@ def upsert_table(
     keys = keys or spec.keys
     if not keys:
         raise ValueError(f"{spec.name} has no key to upsert on")
+    finish_publishes(spark, spec, path)
     src = stage(source, spec, join_path(staging, "batch"))
     if not has_data_files(spark, path):
         create_table(src, spec, path)
@@ -312,6 +336,9 @@ def upsert_table(
         touched = []
         scope = read_table(spark, spec, path)
 
+    if not null_safe and not duplicate_source_matches(scope, src, keys).isEmpty():
+        raise ValueError(f"{spec.name}: several rows of the batch match one stored row")
+
     outcome = UpsertOutcome(created=False, touched=touched, staging=staging)
     if with_metrics:
         # Matches can only lie in the touched partitions, so the metrics are
@@ -326,8 +353,12 @@ def upsert_table(
     stage(merged, spec, join_path(staging, "data"))
     if parts:
         _write_manifest(spark, spec, staging, touched)
+    # From here on a later run can finish this one, whatever is left of the table.
+    note = _note(path, staging, "begun")
+    write_text(spark, note, staging)
     if publish_step:
         outcome.emptied = publish(spark, spec, staging, path, touched)
+        remove_run_folder(spark, note)
         # Published: the staged copy made by this run is no longer needed.
         remove_run_folder(spark, staging)
     return outcome

@@ -33,7 +33,7 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0001",  # in no text; an unquoted empty field is NULL anyway
     "emptyValue": "",
     "quote": '"',
     "escape": '"',

@@ -67,12 +67,6 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def content_length(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under ``path``."""
-    fs, hpath = _fs_and_path(spark, path)
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a manifest), replacing nothing: the path must be new."""
     fs, hpath = _fs_and_path(spark, path)

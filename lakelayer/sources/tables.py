@@ -36,10 +36,6 @@ def partition_filter(column: str, values: Iterable[object]) -> Column:
     return cond
 
 
-# Up to this many partitions are checked one by one; more are found by a listing.
-_EXISTS_CALLS = 16
-
-
 def read_partition_dirs(
     spark: SparkSession, spec: TableSpec, path: str, values: Iterable[tuple]
 ) -> DataFrame:
@@ -55,17 +51,12 @@ def read_partition_dirs(
         return empty_frame(spark, spec.schema)
     width = len(wanted[0])
     cols = list(spec.partition_by[:width])
-    if len(wanted) > _EXISTS_CALLS:
-        # one listing of the first level instead of a call per partition
-        first_level = child_names(spark, path)
-        wanted = [v for v in wanted if partition_path("", cols[:1], v[:1]).lstrip("/") in first_level]
-        if width == 1:
-            present = [partition_path(path, cols, v) for v in wanted]
-        else:
-            present = [f for f in (partition_path(path, cols, v) for v in wanted) if path_exists(spark, f)]
-    else:
-        folders = [partition_path(path, cols, v) for v in wanted]
-        present = [f for f in folders if path_exists(spark, f)]
+    # One listing of the first level tells most absent partitions without a call for each.
+    first_level = child_names(spark, path)
+    wanted = [v for v in wanted if partition_path("", cols[:1], v[:1]).lstrip("/") in first_level]
+    present = [partition_path(path, cols, v) for v in wanted]
+    if width > 1:
+        present = [folder for folder in present if path_exists(spark, folder)]
     if not present:
         return empty_frame(spark, spec.schema)
     df = spark.read.schema(spec.schema).option("basePath", path).parquet(*present)
