@@ -63,13 +63,14 @@ def classify(blocks: DataFrame) -> DataFrame:
     """
     again = blocks.groupBy("anchor").agg(F.count("*").alias("blocks")).where("blocks > 1").select("anchor")
     shared = blocks.join(again, "anchor", "left_semi")
+    # Both uses of the shared blocks read all their columns, so that Spark shuffles them once.
     names = shared.groupBy("anchor", "name").agg(
-        F.min(F.struct("id", "start")).alias("first"), F.count("*").cast("int").alias("copies")
+        F.min(F.struct("id", "start", "n")).alias("first"), F.count("*").cast("int").alias("copies")
     )
     texts = names.groupBy("anchor").agg(F.count("*").cast("int").alias("texts"))
     return (
         shared.join(names.join(texts, "anchor"), ["anchor", "name"])
-        .withColumn("is_first", F.struct("id", "start") == F.col("first"))
+        .withColumn("is_first", F.struct("id", "start", "n") == F.col("first"))
         .where("copies > 1 or texts > 1")
         .select("id", "start", "n", "anchor", "is_first", "copies", "texts")
         .checkpoint()
