@@ -7,11 +7,11 @@ written as Parquet and read again, so a lost executor repeats one stage at most.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelayer.llm import byte_bpe, decontamination, exact_dedup, near_dedup, toxicity
+from lakelayer.session import new_run_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,8 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of a folder; their results stay in the shared checkpoint folder."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    target = f"{shared}/corpus-{uuid.uuid4().hex}"
+    target = new_run_folder(spark, "corpus")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{target}/{name}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelayer.session import workspace_root
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (id, component) for every linked id but the smallest of its component.
@@ -14,6 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     each component is a star around its smallest id. The number of rounds grows
     with the logarithm of the longest path.
     """
+    workspace_root(links.sparkSession)  # checkpoints need a shared folder
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
     before = None
     while True:

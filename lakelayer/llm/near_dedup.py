@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lakelayer.llm.components import connected_components
 from lakelayer.llm.text_arrays import LOWER, RangeHashes, mixed, pieces, word_bounds, word_hashes
+from lakelayer.session import workspace_root
 
 SHINGLE_WORDS = 5
 BANDS, BAND_REGISTERS = 40, 6
@@ -153,6 +154,7 @@ def near_duplicates(
     stays. NULL, empty and white-space texts have no shingles and no links. Ids
     must be unique integers.
     """
+    workspace_root(docs.sparkSession)  # checkpoints need a shared folder
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     sketches = docs.mapInArrow(
         _sketches, "id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"

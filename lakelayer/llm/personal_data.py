@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelayer.session import workspace_root
+
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 MIN_SEEDS = 5  # different seeds that a pattern needs
@@ -144,6 +146,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     ``seed`` tells spans in common formats from those that a pattern revealed.
     NULL and empty texts have no spans. Ids must be unique.
     """
+    workspace_root(docs.sparkSession)  # checkpoints need a shared folder
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     found = source.mapInArrow(_find, f"id {kind}, spans {_SPAN_SQL}").checkpoint()

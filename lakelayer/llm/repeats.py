@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelayer.llm.text_arrays import RangeHashes, repeated_ranges
+from lakelayer.session import workspace_root
 
 BLOCK_SCHEMA = "id long, anchor long, name long, start int, n int"
 
@@ -61,6 +62,7 @@ def classify(blocks: DataFrame) -> DataFrame:
     ``copies``: blocks with this text. ``texts``: different texts around the anchor.
     Blocks without a copy whose anchor has no other text are left out.
     """
+    workspace_root(blocks.sparkSession)  # checkpoints need a shared folder
     again = blocks.groupBy("anchor").agg(F.count("*").alias("blocks")).where("blocks > 1").select("anchor")
     shared = blocks.join(again, "anchor", "left_semi")
     # Both uses of the shared blocks read all their columns, so that Spark shuffles them once.
