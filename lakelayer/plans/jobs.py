@@ -9,9 +9,15 @@ A job spec is a dict (or JSON file) such as::
       "transform": {"sql": "path/to/query.sql",
                     "inputs": {"devices": {"format": "parquet", "load": "..."}}},
       "load": {"format": "table", "mode": "merge", "load_path": "...",
-               "merge_conditions": {"device": "device"}, "partitions": ["timestamp"]}
+               "merge_conditions": {"device": "device"}, "partitions": ["timestamp"],
+               "derived_partitions": ["timestamp"], "options": {"compression": "zstd"}}
     }
 
+``derived_partitions`` names the partition columns that follow from the merge
+key: a merge then reads only the partitions that the batch has values for.
+``options`` go to the writer.  A CSV load writes one file per task unless it says
+``"single_file": true``.
+
 ``{ENV}`` and ``{ROOT}`` are replaced in every path.  The SQL names the
 extracted batch ``{batch}`` and each named input by its name; every call
 binds its own inputs, so jobs sharing a session cannot see each other's
@@ -80,6 +86,8 @@ class LoadSpec:
     partitions: tuple[str, ...] = ()
     options: dict[str, str] = field(default_factory=dict)
     schema: str | None = None
+    derived_partitions: tuple[str, ...] = ()
+    single_file: bool = False
 
 
 @dataclass(frozen=True)
@@ -150,7 +158,11 @@ def parse_spec(
         partitions=tuple(ld.get("partitions", ())),
         options=dict(ld.get("options", {})),
         schema=ld.get("schema"),
+        derived_partitions=tuple(ld.get("derived_partitions", ())),
+        single_file=bool(ld.get("single_file", False)),
     )
+    if not set(load.derived_partitions) <= set(load.partitions):
+        raise SpecError("'derived_partitions' must be among 'partitions'")
     return JobSpec(env=spec["env"], extract=extract, load=load, transform=transform, root=root)
 
 
@@ -194,20 +206,23 @@ class JobRunner:
         ld = self.spec.load
         path = self.spec.resolve(ld.load_path)
         if ld.format == "csv":
-            return write_csv_report(df, path, self.run_date, ld.mode, ld.options)
+            return write_csv_report(df, path, self.run_date, ld.mode, ld.options, ld.single_file)
+        if ld.mode == "merge":
+            df = df.withColumnsRenamed({source: target for target, source in ld.merge_conditions.items()})
         schema = ld.schema or ", ".join(
             f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
         )
         table = TableSpec(
-            "target", schema, partition_by=ld.partitions, keys=tuple(ld.merge_conditions)
+            "target",
+            schema,
+            partition_by=ld.partitions,
+            keys=tuple(ld.merge_conditions),
+            derived_partitions=ld.derived_partitions,
+            write_options=tuple((k, v) for k, v in ld.options.items() if k != "partitionOverwriteMode"),
         )
         staging = join_path(workspace_root(spark), f"job-staging-{uuid.uuid4().hex[:12]}")
         if ld.mode == "merge":
-            renamed = df
-            for target_col, source_col in ld.merge_conditions.items():
-                if target_col != source_col:
-                    renamed = renamed.withColumnRenamed(source_col, target_col)
-            upsert_table(spark, table, path, renamed, staging)
+            upsert_table(spark, table, path, df, staging)
         elif ld.mode == "append":
             append_rows(df, table, path)
         elif ld.options.get("partitionOverwriteMode") == "dynamic" and ld.partitions:

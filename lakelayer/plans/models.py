@@ -6,7 +6,7 @@ products), so they scale with the data like any other report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayer.sources.lake import Lake
@@ -26,39 +26,44 @@ def humidity_anomalies(
 
     The normal pattern is the median humidity per (device, UTC hour of day)
     and its median absolute deviation; a reading is flagged when its robust
-    z-score exceeds ``threshold``.
+    z-score exceeds ``threshold``.  Humidity is a whole number, so everything is
+    learned from the counts of each value, and only flagged values are looked up
+    in the readings.
     """
     rows = silver.where(
         F.col("device").isNotNull() & F.col("humidity").isNotNull() & F.col("detailed_timestamp").isNotNull()
     ).withColumn("hour_of_day", F.hour(F.col("detailed_timestamp")))
     keys = ["device", "hour_of_day"]
-    medians = rows.groupBy(*keys).agg(
-        F.percentile_approx("humidity", 0.5, 10_000).cast("double").alias("expected_humidity"),
-        F.count(F.lit(1)).alias("n_training"),
-    )
-    scored = rows.join(medians, keys)
-    mads = scored.groupBy(*keys).agg(
-        F.percentile_approx(F.abs(F.col("humidity") - F.col("expected_humidity")), 0.5, 10_000)
-        .cast("double")
-        .alias("mad")
+    group = Window.partitionBy(*keys)
+
+    def median(value: str) -> Column:
+        """The lower median of the group's values, each counted ``n`` times."""
+        up_to = F.sum("n").over(group.orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        return F.when(2 * up_to >= F.col("n_training"), F.col(value))
+
+    values = (
+        rows.groupBy(*keys, "humidity")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("n_training", F.sum("n").over(group))
+        .withColumn("upper", median("humidity"))
+        .withColumn("expected_humidity", F.min("upper").over(group).cast("double"))
+        .withColumn("off", F.abs(F.col("humidity") - F.col("expected_humidity")))
+        .withColumn("upper", median("off"))
+        .withColumn("mad", F.min("upper").over(group).cast("double"))
     )
     z = F.lit(MAD_SCALE) * (F.col("humidity") - F.col("expected_humidity")) / F.greatest(
         F.col("mad"), F.lit(min_mad)
     )
-    return (
-        scored.join(mads, keys)
-        .withColumn("robust_z", z.cast("double"))
-        .where(F.abs(F.col("robust_z")) > F.lit(threshold))
-        .select(
-            "device",
-            "detailed_timestamp",
-            "hour_of_day",
-            "humidity",
-            "expected_humidity",
-            "mad",
-            "robust_z",
-            "n_training",
-        )
+    flagged = values.withColumn("robust_z", z.cast("double")).where(F.abs(F.col("robust_z")) > F.lit(threshold))
+    return rows.join(flagged, [*keys, "humidity"]).select(
+        "device",
+        "detailed_timestamp",
+        "hour_of_day",
+        "humidity",
+        "expected_humidity",
+        "mad",
+        "robust_z",
+        "n_training",
     )
 
 

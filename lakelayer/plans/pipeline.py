@@ -44,13 +44,14 @@ from lakelayer.sinks.reports import write_csv_report
 from lakelayer.sinks.tables import (
     UpsertOutcome,
     create_table,
+    finish_publishes,
     overwrite_partitions,
     overwrite_table,
     upsert_table,
 )
 from lakelayer.sources.files import scan_json, scan_partitions
 from lakelayer.sources.paths import has_data_files, join_path
-from lakelayer.sources.tables import read_table, read_table_partitions
+from lakelayer.sources.tables import partition_filter, read_table, read_table_partitions
 
 DEVICE_CONFLICTS = TableSpec(
     "device_conflicts",
@@ -241,6 +242,7 @@ def upsert_gold(
     """
     configure_session(spark)
     run_id = run_id or _run_id()
+    finish_publishes(spark, SILVER, paths.silver)
     silver = read_table(spark, SILVER, paths.silver)
     if event_dates is None:
         source = silver.where(F.col("timestamp").isNotNull())
@@ -330,6 +332,14 @@ def replay_kept_rows(typed: DataFrame, max_delay_days: int = 1) -> DataFrame:
     return latest.unionByName(kept.where(null_key))
 
 
+def unmatched_days(silver: DataFrame, days: list[dt.date], max_delay_days: int = 1) -> list[tuple[dt.date, dt.date]]:
+    """Arrival and event dates of the stored rows without a device that arrived on ``days``."""
+    # Rows on time are at most so many days older than their arrival, which prunes partitions.
+    oldest = min(days) - dt.timedelta(days=max_delay_days)
+    rows = silver.where((F.col("timestamp") >= F.lit(oldest)) & F.col("device").isNull() & F.col("received").isin(days))
+    return [tuple(r) for r in rows.select("received", "timestamp").distinct().collect()]
+
+
 def replay_arrival_days(
     spark: SparkSession,
     paths: LayerPaths,
@@ -344,6 +354,10 @@ def replay_arrival_days(
     semantics (``replay_kept_rows``) and refreshes gold for the event dates
     silver wrote.  ``days_per_run`` bounds how many pending days one run
     catches up; the result equals one run per day.  Returns the days replayed.
+
+    A run that stopped after silver and before its days were recorded is
+    repeated.  Rows with a NULL device match no stored row, so those that silver
+    already holds from a day are not inserted again.
     """
     configure_session(spark)
     pending = sorted(set(days) - set(finished_days(spark, paths)))
@@ -354,9 +368,13 @@ def replay_arrival_days(
         run_id = _run_id()
         load_bronze(spark, paths, chunk)
         bronze = read_table_partitions(spark, BRONZE, paths.bronze, "received", chunk)
-        kept = replay_kept_rows(bronze)
+        finish_publishes(spark, SILVER, paths.silver)
+        held = unmatched_days(read_table(spark, SILVER, paths.silver), chunk)
+        known = F.col("device").isNotNull() | ~partition_filter("received", {day for day, _ in held})
+        kept = replay_kept_rows(bronze).where(known)
         silver_out = upsert_table(spark, SILVER, paths.silver, kept, paths.staging("silver", run_id))
-        upsert_gold(spark, paths, silver_event_dates(silver_out), master=master, run_id=run_id)
+        event_dates = {*silver_event_dates(silver_out), *(date for _, date in held)}
+        upsert_gold(spark, paths, sorted(event_dates), master=master, run_id=run_id)
         record_finished(spark, paths, chunk)
         done.extend(chunk)
     return done

@@ -59,7 +59,8 @@ class TableSpec:
     ``derived_partitions`` names the partition columns whose value is a
     function of the key, or NULL when a writer lacked it, so a keyed upsert
     can prune the target to the source's values of those columns (plus the
-    NULL partition) before it looks for matches.
+    NULL partition) before it looks for matches.  ``write_options`` go to the
+    Parquet writer, such as ``("compression", "zstd")``.
     """
 
     name: str
@@ -67,6 +68,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     keys: tuple[str, ...] = ()
     derived_partitions: tuple[str, ...] = field(default=())
+    write_options: tuple[tuple[str, str], ...] = ()
 
     @property
     def schema(self) -> StructType:

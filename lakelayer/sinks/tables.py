@@ -14,8 +14,9 @@ job that rewrites only the partitions it touches:
    ``INSERT OVERWRITE ... PARTITION`` so a moved row cannot appear twice.
 
 Publishing is idempotent. A note beside the table names the staging folder while
-a publish runs, and the next upsert first finishes a publish that was cut off.  Untouched partitions keep their files.  The design
-assumes one writer per table; a reader may see a half-published table.
+a publish runs, and the next upsert first finishes a publish that was cut off.
+Untouched partitions keep their files.  The design assumes one writer per table;
+a reader may see a half-published table.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def _writer(df: DataFrame, spec: TableSpec):
     # Rebalance lets adaptive execution size output files and split a hot
     # partition value over several tasks instead of one.
     data = data.hint("rebalance", *spec.partition_by) if spec.partition_by else data.hint("rebalance")
-    writer = data.write.format("parquet")
+    writer = data.write.format("parquet").options(**dict(spec.write_options))
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
     return writer

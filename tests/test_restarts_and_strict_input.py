@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakelayer.functions.json_lines import decode_lines, quarantine_lines
 from lakelayer.functions.timeparse import utc_date
+from lakelayer.plans import pipeline
+from lakelayer.plans.jobs import JobRunner
 from lakelayer.plans.models import co2_forecast
-from lakelayer.schemas import TableSpec
+from lakelayer.schemas import DEVICE_MASTER, GOLD, LANDING_READINGS_DDL, SILVER, TableSpec
 from lakelayer.sinks.tables import create_table, upsert_table
 from lakelayer.sources.csv_landing import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from lakelayer.sources.tables import read_table
@@ -76,3 +79,40 @@ def test_forecast_uses_the_whole_history(spark):
     forecasts = [[r.forecast_CO2_level for r in co2_forecast(made(v)).orderBy("forecast_date").collect()] for v in (500, 5000)]
     assert len(forecasts[0]) == 7
     assert forecasts[0] != forecasts[1]
+
+
+def test_replay_stopped_between_silver_and_gold_doubles_nothing(spark, tmp_folder, monkeypatch):
+    paths = pipeline.LayerPaths(tmp_folder)
+    days = [dt.date(2025, 1, d) for d in (1, 2)]
+    made = [(device, f"{d} 10:00:00", 900, 40, 20, d) for d in days for device in ("a", None)]
+    spark.createDataFrame(made, LANDING_READINGS_DDL).write.partitionBy("received").json(paths.landing_readings)
+    master = spark.createDataFrame([("a", "t", "north", "X")], DEVICE_MASTER.schema)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(pipeline, "upsert_gold", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipeline.replay_arrival_days(spark, paths, days, master)
+    assert pipeline.replay_arrival_days(spark, paths, days, master) == days
+    for spec, path in ((SILVER, paths.silver), (GOLD, paths.gold)):
+        found = sorted((r.received, r.device or "") for r in read_table(spark, spec, path).collect())
+        assert found == [(d, device) for d in days for device in ("", "a")]
+
+
+def test_merge_job_renames_keys_and_reads_only_the_partitions_of_its_batch(spark, tmp_folder):
+    target, source = f"{tmp_folder}/target", f"{tmp_folder}/source"
+    create_table(rows(spark, (1, "a", 1), (2, "b", 2)), SPEC, target)
+    spark.createDataFrame([(1, "new", 1)], "id int, v string, day int").write.parquet(source)
+    # Unreadable on purpose: the job fails if it opens this partition.
+    (broken,) = Path(target, "day=2").glob("*.parquet")
+    whole = broken.read_bytes()
+    broken.write_bytes(b"broken")
+    Path(target, "day=2", f".{broken.name}.crc").unlink()
+    load = {"format": "table", "mode": "merge", "load_path": target, "merge_conditions": {"k": "id"}, "partitions": ["day"]}
+    load |= {"derived_partitions": ["day"], "options": {"compression": "gzip"}}
+    JobRunner({"env": "test", "extract": {"format": "parquet", "load": source}, "load": load}).run(spark)
+    broken.write_bytes(whole)
+    assert contents(spark, target) == [(1, "new", 1), (2, "b", 2)]
+    assert [f.name.endswith(".gz.parquet") for f in Path(target, "day=1").glob("*.parquet")] == [True]

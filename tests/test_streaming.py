@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from lakelayer.operators.dedup import silver_keep
 from lakelayer.operators.devices import device_master
 from lakelayer.operators.readings import type_readings
-from lakelayer.plans.pipeline import month_area_means
+from lakelayer.plans.pipeline import LayerPaths, load_bronze, month_area_means, upsert_silver
 from lakelayer.operators.enrich import enrich_readings
 from lakelayer.schemas import BRONZE, DEVICE_FEED_DDL, DEVICE_MASTER, LANDING_READINGS_DDL, SILVER
 from lakelayer.sinks.tables import create_table
 from lakelayer.sources.tables import read_table
 from lakelayer.streaming.ingest import start_bronze_stream
-from lakelayer.streaming.silver import read_area_means, read_silver, start_area_means_stream, start_silver_stream
+from lakelayer.streaming.silver import (
+    area_means_batch_writer,
+    read_area_means,
+    read_silver,
+    start_area_means_stream,
+    start_silver_stream,
+)
 from tests.test_replay_and_models import _sorted
 
 
@@ -58,6 +65,40 @@ def test_bronze_stream_restarts_without_loss_or_repeats(spark, tmp_folder):
     assert got == want
 
 
+def test_streamed_and_batch_loaded_bronze_are_one_table(spark, tmp_folder):
+    paths = LayerPaths(tmp_folder)
+    rows = [("a", f"2025-01-0{d} 10:0{m}:00", 900, 40, 20, dt.date(2025, 1, d)) for d in (1, 2, 3) for m in range(3)]
+    by_day = [[r for r in rows if r[-1].day == d] for d in (1, 2, 3)]
+    deliver(spark, by_day[0] + by_day[1], paths.landing_readings)
+    start_bronze_stream(spark, paths.landing_readings, paths.bronze, f"{tmp_folder}/cp").awaitTermination()
+    deliver(spark, by_day[2], paths.landing_readings)
+    load_bronze(spark, paths, [dt.date(2025, 1, 3)])
+    load_bronze(spark, paths, [dt.date(2025, 1, 1)])
+    days = lambda spec, path: sorted(r.timestamp.day for r in read_table(spark, spec, path).collect())
+    assert days(BRONZE, paths.bronze) == [1, 1, 1, 2, 2, 2, 3, 3, 3]
+    start_bronze_stream(spark, paths.landing_readings, paths.bronze, f"{tmp_folder}/cp").awaitTermination()
+    assert days(BRONZE, paths.bronze) == [1, 1, 1, 2, 2, 2, 3, 3, 3]
+    upsert_silver(spark, paths, [dt.date(2025, 1, d) for d in (1, 2, 3)])
+    assert days(SILVER, paths.silver) == [1, 1, 1, 2, 2, 2, 3, 3, 3]
+
+
+def test_means_survive_a_cut_off_write_of_the_sums(spark, tmp_folder):
+    master, state = f"{tmp_folder}/master", f"{tmp_folder}/state"
+    create_table(spark.createDataFrame([("a", "t", "north", "X")], DEVICE_MASTER.schema), DEVICE_MASTER, master)
+    batch = lambda month, co2: spark.createDataFrame(
+        [("a", f"2025-0{month}-01 10:00:00", co2, 40, 20, dt.date(2025, month, 1))], LANDING_READINGS_DDL
+    )
+    write = area_means_batch_writer(state, master)
+    write(batch(3, 900), 0)
+    write(batch(4, 700), 1)
+    # As a stopped write leaves it: some data, but not marked as complete.
+    os.remove(f"{state}/sums/batch-1/_SUCCESS")
+    means = lambda: {r.month: r.avg_CO2_level for r in read_area_means(spark, state).collect()}
+    assert means() == {3: 900.0}
+    write(batch(4, 700), 1)
+    assert means() == {3: 900.0, 4: 700.0}
+
+
 def test_silver_and_means_streams_equal_the_batch_result(spark, tmp_folder):
     rows = made_up_landing(seed=5)
     first, second = split(rows)
