@@ -11,7 +11,12 @@ often as their sets overlap.
   any size gives as many pairs as it has members.
 * A likelihood estimate from both sketches drops clearly different pairs, and
   the full shingle sets decide the rest.
-* Links are closed to components.
+* Links are closed to components. That settles buckets whose members all end in
+  one component. Texts that share much and are still no near duplicates, such as
+  filled-in forms, leave others open, and two of them may be closer to each other
+  than to the one they were paired with. These texts are put into buckets of
+  their rarest common shingles instead, which two linked texts can't miss, and
+  paired there until every bucket is settled.
 """
 
 from __future__ import annotations
@@ -144,6 +149,66 @@ def _verified(percent: int):
     return run
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, end, data, offsets in pieces(batch.column(1)):
+            sets = shingle_sets(data, offsets)
+            size = np.array([len(s) for s in sets])
+            at = pa.array(np.repeat(np.arange(end - row), size))
+            shingles = np.concatenate(sets).view(np.int64)
+            yield pa.record_batch(
+                [batch.column(0).slice(row, end - row).take(at), pa.array(np.repeat(size, size)), pa.array(shingles)],
+                names=["id", "n", "shingle"],
+            )
+
+
+def _links(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar enough."""
+    side = lambda x: sketches.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n_shingles").alias(f"n_{x}"))
+    likely = (
+        pairs.join(side("a"), "a")
+        .join(side("b"), "b")
+        .select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b")
+        .mapInArrow(_estimated(percent / 100 - ESTIMATE_MARGIN), "a long, b long")
+        .checkpoint()
+    )
+    named = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = docs.join(named, "id", "left_semi").checkpoint()
+    return (
+        likely.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        .select("a", "b", "text_a", "text_b")
+        .mapInArrow(_verified(percent), "a long, b long")
+        .checkpoint()
+    )
+
+
+def rare_buckets(docs: DataFrame, percent: int) -> DataFrame:
+    """Rows (id, bucket) that put every two linked texts into a common bucket.
+
+    Linked texts share at least ``percent`` of each one's n shingles. With all
+    shingles in one order, the first n - share + 1 of both have one in common. The
+    order starts with the rarest; those that only one text has need no bucket.
+    """
+    shingles = docs.mapInArrow(_shingle_rows, "id long, n long, shingle long").checkpoint()
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    return (
+        shingles.join(common, "shingle")
+        .groupBy("id", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+        .withColumn("first", (F.size("common") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
+        .where("first > 0")
+        .select("id", F.explode(F.slice("common", 1, F.col("first"))["shingle"]).alias("bucket"))
+    )
+
+
+def _unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows (bucket, id, component) of the buckets whose members are in several components."""
+    members = buckets.join(components, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    several = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    return members.join(several.select("bucket"), "bucket", "left_semi")
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80
 ) -> DataFrame:
@@ -175,23 +240,31 @@ def near_duplicates(
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
         .distinct()
     )
-    side = lambda x: sketches.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n_shingles").alias(f"n_{x}"))
-    likely = (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .select("a", "b", "sketch_a", "sketch_b", "n_a", "n_b")
-        .mapInArrow(_estimated(percent / 100 - ESTIMATE_MARGIN), "a long, b long")
-        .checkpoint()
-    )
-    named = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.join(named, "id", "left_semi").checkpoint()
-    links = (
-        likely.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(_verified(percent), "a long, b long")
-    )
-    components = connected_components(links).withColumnRenamed("id", "class")
+    links = _links(pairs, docs, sketches, percent)
+    components = connected_components(links)
+
+    # A bucket of two is settled by its one pair.
+    crowded = members.join(centres.where("n > 2").select("bucket"), "bucket", "left_semi")
+    unsettled = _unsettled(crowded, components).select("id").distinct()
+    buckets = rare_buckets(docs.join(unsettled, "id", "left_semi"), percent)
+    per_bucket = 1
+    while not (open_members := _unsettled(buckets, components).checkpoint()).isEmpty():
+        centres = open_members.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(per_bucket)).alias("part")).agg(
+            F.min(F.struct("id", "component")).alias("centre")
+        )
+        pairs = (
+            open_members.join(centres, "bucket")
+            .where("component != centre.component")
+            .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+            .distinct()
+        )
+        links = links.unionByName(_links(pairs, docs, sketches, percent))
+        components = connected_components(links)
+        # The centres have met all other members.
+        buckets = open_members.join(centres.select("bucket", F.col("centre.id").alias("id")), ["bucket", "id"], "left_anti").select("id", "bucket")
+        per_bucket *= 4
+
+    components = components.withColumnRenamed("id", "class")
     named_classes = classes.join(components, "class", "left").select(
         "set_a", "set_b", F.coalesce("component", "class").alias("component")
     )

@@ -107,6 +107,25 @@ def test_near_duplicates_link_only_similar_texts(spark):
     assert [k for k in range(8) if found[k][1]] == [0, 3, 4, 5, 6]
 
 
+def test_near_duplicates_among_filled_in_forms(spark):
+    """Made-up forms are alike but no near duplicates; each has one nearly equal copy, which must be found."""
+    rng = random.Random(6)
+    form = [f"form{k}" for k in range(300)]
+    made = []
+    for k in range(150):
+        filled = form + [f"own{k}x{i}" for i in range(60)]
+        made += [filled, [*filled[:320], f"copy{k}", *filled[321:]]]
+    order = list(range(300))
+    rng.shuffle(order)
+    rows = near_dedup.near_duplicates(
+        spark.createDataFrame([(k, " ".join(made[at]), 7, "x") for k, at in enumerate(order)], DOCS), percent=85
+    )
+    pairs = {}
+    for k, at in enumerate(order):
+        pairs.setdefault(at // 2, []).append(k)
+    assert {r.doc_id: r.component_id for r in rows.collect()} == {k: min(pair) for pair in pairs.values() for k in pair}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {(r.id, r.component) for r in components.connected_components(links).collect()} == {(k, 0) for k in range(1, 60)}
