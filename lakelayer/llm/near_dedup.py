@@ -12,6 +12,9 @@ often as their sets overlap.
 * A likelihood estimate from both sketches drops clearly different pairs, and
   the full shingle sets decide the rest.
 * Links are closed to components.
+
+Among very many look-alikes that are no near duplicates of each other, a link can
+be missed if its two texts are never paired in any of their common buckets.
 """
 
 from __future__ import annotations
