@@ -63,13 +63,14 @@ def classify(blocks: DataFrame) -> DataFrame:
     Blocks without a copy whose anchor has no other text are left out.
     """
     workspace_root(blocks.sparkSession)  # checkpoints need a shared folder
+    # All uses of the blocks filter alike and read all columns, so that Spark shuffles them once.
+    blocks = blocks.where("anchor is not null and name is not null")
     again = blocks.groupBy("anchor").agg(F.count("*").alias("blocks")).where("blocks > 1").select("anchor")
     shared = blocks.join(again, "anchor", "left_semi")
-    # Both uses of the shared blocks read all their columns, so that Spark shuffles them once.
     names = shared.groupBy("anchor", "name").agg(
         F.min(F.struct("id", "start", "n")).alias("first"), F.count("*").cast("int").alias("copies")
     )
-    texts = names.groupBy("anchor").agg(F.count("*").cast("int").alias("texts"))
+    texts = names.groupBy("anchor").agg(F.count("first").cast("int").alias("texts"))
     return (
         shared.join(names.join(texts, "anchor"), ["anchor", "name"])
         .withColumn("is_first", F.struct("id", "start", "n") == F.col("first"))
