@@ -12,7 +12,7 @@ its row from the latest landed day on which it has exactly one distinct row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayer.schemas import DEVICE_MASTER
@@ -65,6 +65,22 @@ def device_master(feed: DataFrame) -> DataFrame:
     return latest_states(feed).select(*DEVICE_MASTER.columns)
 
 
+def state_periods(feed: DataFrame) -> DataFrame:
+    """Every state a code has had, from ``state_since`` up to, but not including, ``state_until``.
+
+    Each landed day with exactly one distinct row starts a state. The current
+    state has no end.
+    """
+    single = _day_versions(feed).where(F.col("n_versions") == 1)
+    following = F.lead("landed").over(Window.partitionBy("code").orderBy("landed"))
+    return single.select(
+        "code",
+        *[F.col(f"row.{a}").alias(a) for a in ATTRIBUTES],
+        F.col("landed").alias("state_since"),
+        following.alias("state_until"),
+    )
+
+
 def attribute_history(feed: DataFrame) -> DataFrame:
     """Per code: landed days, distinct attribute versions, first and last landed day."""
     rows = feed.where(F.col("code").isNotNull())

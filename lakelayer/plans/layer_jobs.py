@@ -16,6 +16,7 @@ from lakelayer.plans.pipeline import (
     DEVICE_CONFLICTS,
     SILVER_REJECTS,
     LayerPaths,
+    build_gold_as_of,
     first_load_silver,
     full_refresh,
     monthly_area_means,
@@ -23,7 +24,7 @@ from lakelayer.plans.pipeline import (
     upsert_device_master,
     write_silver_rejects,
 )
-from lakelayer.schemas import GOLD, SILVER, struct_of
+from lakelayer.schemas import GOLD, GOLD_AS_OF, SILVER, struct_of
 from lakelayer.session import configure_session, new_run_folder
 from lakelayer.sinks.reports import write_csv_report
 from lakelayer.sinks.tables import create_table
@@ -87,6 +88,14 @@ def full_refresh_query(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, GOLD, paths.gold)
 
 
+def gold_attributes_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Build gold with the device attributes in force on each event day and return it."""
+    paths = fresh_environment(spark, "gold-as-of")
+    lake = Lake(spark, root)
+    build_gold_as_of(spark, lake.silver(), lake.device_feed(), paths)
+    return read_table(spark, GOLD_AS_OF, paths.gold)
+
+
 def _report(spark: SparkSession, root: str, labeled: bool, run_date: dt.date | None) -> DataFrame:
     paths = fresh_environment(spark, "report")
     report = group_means(Lake(spark, root).gold(), ["month", "area"])

@@ -20,6 +20,7 @@ from lakelayer.schemas import MEASURES, READING_KEY
 from lakelayer.sources.lake import Lake
 
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 
 def device_daily_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -147,6 +148,49 @@ def device_gaps(spark: SparkSession, root: str, min_gap_hours: float = 6.0) -> D
     return pairs.withColumn("gap_hours", hours.cast("double")).where(F.col("gap_hours") > F.lit(min_gap_hours))
 
 
+def high_co2_episodes(silver: DataFrame, limit: int = 1000) -> DataFrame:
+    """Unbroken runs of a device's readings above ``limit`` ppm CO2, single readings included.
+
+    Several rows of a device at one instant count as their highest. Rows without
+    a device, instant or CO2 level don't count.
+
+    The readings between two low ones form an episode, so each is labelled with
+    the last low reading before it. That is looked up within the device's day
+    first, and among one summary row per earlier day otherwise: no window runs
+    over all readings of a busy device.
+    """
+    readings = (
+        silver.where("device is not null and detailed_timestamp is not null and CO2_level is not null")
+        .groupBy("device", F.col("detailed_timestamp").alias("at"))
+        .agg(F.max("CO2_level").alias("co2"))
+        .withColumn("day", F.floor(F.unix_micros("at") / F.lit(_MICROS_PER_DAY)))
+    )
+    low = F.when(F.col("co2") <= F.lit(limit), F.col("at"))
+    by_device = Window.partitionBy("device")
+    earlier_days = by_device.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        readings.groupBy("device", "day")
+        .agg(F.max(low).alias("low"), F.max("at").alias("last"))
+        .select("device", "day", F.max("low").over(earlier_days).alias("low_before"), F.max("last").over(by_device).alias("last"))
+    )
+    high = readings.withColumn("low", F.max(low).over(Window.partitionBy("device", "day").orderBy("at"))).where(
+        F.col("co2") > F.lit(limit)
+    )
+    episodes = high.join(days, ["device", "day"]).groupBy("device", F.coalesce("low", "low_before").alias("after"))
+    return episodes.agg(
+        F.min("at").alias("started_at"),
+        F.max("at").alias("ended_at"),
+        F.count("*").alias("n_readings"),
+        F.max("co2").alias("max_CO2_level"),
+        (F.max("at") == F.max("last")).alias("ongoing"),
+    ).drop("after")
+
+
+def co2_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a device's CO2 stayed above 1,000 ppm, for ventilation alerts."""
+    return high_co2_episodes(Lake(spark, root).silver())
+
+
 def rolling_7day_device_humidity(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """For each device and event day, mean humidity over that day and the six before it.
 

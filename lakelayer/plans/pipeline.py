@@ -25,16 +25,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakelayer.functions.calendar import arrival_delay
+from lakelayer.functions.calendar import arrival_delay, calendar_year
 from lakelayer.operators.aggregates import group_means
 from lakelayer.operators.dedup import RANK_COL, rank_rows, silver_keep, silver_rejects
-from lakelayer.operators.devices import conflicting_rows, device_master, latest_states
-from lakelayer.operators.enrich import enrich_readings
+from lakelayer.operators.devices import conflicting_rows, device_master, latest_states, state_periods
+from lakelayer.operators.enrich import enrich_as_of, enrich_readings
 from lakelayer.operators.readings import type_readings
 from lakelayer.schemas import (
     BRONZE,
     DEVICE_MASTER,
+    DEVICE_STATES,
     GOLD,
+    GOLD_AS_OF,
     LANDING_READINGS_DDL,
     SILVER,
     TableSpec,
@@ -44,6 +46,7 @@ from lakelayer.sinks.reports import write_csv_report
 from lakelayer.sinks.tables import (
     UpsertOutcome,
     create_table,
+    delete_missing,
     finish_publishes,
     overwrite_partitions,
     overwrite_table,
@@ -86,6 +89,10 @@ class LayerPaths:
     def device_master(self) -> str:
         return join_path(self.root, "bronze", "devices")
 
+    @property
+    def device_states(self) -> str:
+        return join_path(self.root, "bronze", "device_states")
+
     @property
     def device_conflicts(self) -> str:
         return join_path(self.root, "quarantine", "device_conflicts")
@@ -234,11 +241,13 @@ def upsert_gold(
     event_dates: Iterable[dt.date] | None,
     master: DataFrame | None = None,
     run_id: str | None = None,
+    table: TableSpec = GOLD,
 ) -> UpsertOutcome:
     """Enrich silver rows of the chosen event dates and upsert them into gold.
 
     ``event_dates=None`` restates every dated silver row.  Rows whose device
-    changed area move partitions; partitions left empty are cleared.
+    changed area move partitions; partitions left empty are cleared.  ``table``
+    is gold's layout, ``GOLD`` or ``GOLD_BY_YEAR``.
     """
     configure_session(spark)
     run_id = run_id or _run_id()
@@ -249,8 +258,8 @@ def upsert_gold(
     else:
         source = read_table_partitions(spark, SILVER, paths.silver, "timestamp", list(event_dates))
     master = master if master is not None else read_device_master(spark, paths)
-    enriched = enrich_readings(source, master)
-    return upsert_table(spark, GOLD, paths.gold, enriched, paths.staging("gold", run_id))
+    enriched = enrich_readings(source, master).withColumn("year", calendar_year("timestamp"))
+    return upsert_table(spark, table, paths.gold, enriched, paths.staging("gold", run_id))
 
 
 def first_load_gold(spark: SparkSession, paths: LayerPaths, master: DataFrame) -> None:
@@ -258,6 +267,28 @@ def first_load_gold(spark: SparkSession, paths: LayerPaths, master: DataFrame) -
     create_table(enrich_readings(silver, master), GOLD, paths.gold)
 
 
+def build_gold_as_of(spark: SparkSession, silver: DataFrame, feed: DataFrame, paths: LayerPaths) -> None:
+    """Build gold with the attributes each device had on the reading's event day.
+
+    Device files that land later then change only readings from their landed day on.
+    """
+    configure_session(spark)
+    create_table(state_periods(feed), DEVICE_STATES, paths.device_states)
+    create_table(enrich_as_of(silver, read_table(spark, DEVICE_STATES, paths.device_states)), GOLD_AS_OF, paths.gold)
+
+
+def purge_withdrawn(
+    spark: SparkSession, paths: LayerPaths, typed: DataFrame, run_id: str | None = None
+) -> dict[str, UpsertOutcome]:
+    """Delete from silver and gold the readings that the typed landing readings no longer contain."""
+    configure_session(spark)
+    run_id = run_id or _run_id()
+    return {
+        name: delete_missing(spark, table, path, typed, paths.staging(f"purge-{name}", run_id))
+        for name, table, path in (("silver", SILVER, paths.silver), ("gold", GOLD, paths.gold))
+    }
+
+
 # ----------------------------------------------------------------- report
 
 

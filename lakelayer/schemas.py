@@ -94,4 +94,21 @@ GOLD = TableSpec(
     keys=READING_KEY,
     derived_partitions=("month",),
 )
+# Gold with the year kept apart, so that a load leaves the same month of other years alone.
+GOLD_BY_YEAR = TableSpec(
+    "gold_samples_by_year",
+    GOLD_DDL.replace("month int", "year int, month int"),
+    partition_by=("year", "month", "area"),
+    keys=READING_KEY,
+    derived_partitions=("year", "month"),
+)
+# Gold with the device attributes of each reading's own event day.
+GOLD_AS_OF = TableSpec(
+    "gold_samples_as_of",
+    f"{GOLD_DDL}, state_since date",
+    partition_by=("month", "area"),
+    keys=READING_KEY,
+    derived_partitions=("month",),
+)
+DEVICE_STATES = TableSpec("device_states", f"{DEVICE_MASTER_DDL}, state_since date, state_until date")
 DEVICE_MASTER = TableSpec("bronze_devices", DEVICE_MASTER_DDL, keys=("code",))

@@ -27,10 +27,17 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelayer.operators.merge import duplicate_source_matches, matched_target, upsert_frames, upsert_metrics
+from lakelayer.operators.merge import (
+    duplicate_source_matches,
+    matched_target,
+    unmatched_target,
+    upsert_frames,
+    upsert_metrics,
+)
 from lakelayer.schemas import TableSpec
 from lakelayer.sources.files import empty_frame
 from lakelayer.sources.paths import (
@@ -319,14 +326,15 @@ def upsert_table(
     if parts:
         derived = _leading_derived(spec)
         src_parts = src.select(*parts).distinct()
-        # A row written without its derived partition value (NULL) can hold
-        # any key, so that partition is always searched for matches too.
-        unknown = tuple(None for _ in derived)
-        if len(derived) == len(parts):
-            candidates = read_partition_dirs(spark, spec, path, [unknown])
-        elif derived:
-            prefixes = [tuple(r) for r in src.select(*derived).distinct().collect()]
-            candidates = read_partition_dirs(spark, spec, path, prefixes + [unknown])
+        if derived:
+            # A row written without a derived partition value (NULL) can hold
+            # any key, so those partitions are always searched for matches too.
+            known = {tuple(r) for r in src.select(*derived).distinct().collect()}
+            prefixes = {p for values in known for p in product(*[(v, None) for v in values])}
+            prefixes.add(tuple(None for _ in derived))
+            if len(derived) == len(parts):
+                prefixes -= {p for p in known if None not in p}  # among the batch's own partitions
+            candidates = read_partition_dirs(spark, spec, path, prefixes)
         else:
             candidates = read_table(spark, spec, path)
         hit = matched_target(candidates, src, keys, null_safe).select(*parts)
@@ -351,15 +359,53 @@ def upsert_table(
         scoped["output_rows"] = total - in_scope + scoped["output_rows"]
         outcome.metrics = scoped
     merged = upsert_frames(scope, src, keys, null_safe)
-    stage(merged, spec, join_path(staging, "data"))
-    if parts:
+    outcome.emptied = _replace_touched(spark, spec, path, merged, touched, staging, publish_step)
+    return outcome
+
+
+def _replace_touched(
+    spark: SparkSession,
+    spec: TableSpec,
+    path: str,
+    rows: DataFrame,
+    touched: list[tuple],
+    staging: str,
+    publish_step: bool = True,
+) -> list[tuple]:
+    """Put ``rows`` in the place of the touched partitions; return those left empty."""
+    stage(rows, spec, join_path(staging, "data"))
+    if spec.partition_by:
         _write_manifest(spark, spec, staging, touched)
     # From here on a later run can finish this one, whatever is left of the table.
     note = _note(path, staging, "begun")
     write_text(spark, note, staging)
-    if publish_step:
-        outcome.emptied = publish(spark, spec, staging, path, touched)
-        remove_run_folder(spark, note)
-        # Published: the staged copy made by this run is no longer needed.
-        remove_run_folder(spark, staging)
+    if not publish_step:
+        return []
+    emptied = publish(spark, spec, staging, path, touched)
+    remove_run_folder(spark, note)
+    # Published: the staged copy made by this run is no longer needed.
+    remove_run_folder(spark, staging)
+    return emptied
+
+
+def delete_missing(spark: SparkSession, spec: TableSpec, path: str, present: DataFrame, staging: str) -> UpsertOutcome:
+    """Delete the stored rows whose key no row of ``present`` has.
+
+    Rows with a NULL in their key can't be traced and stay. Only partitions that
+    lose rows are rewritten, and a run that was cut off is finished by the next
+    job on the table.
+    """
+    finish_publishes(spark, spec, path)
+    parts, keys = list(spec.partition_by), list(spec.keys)
+    incomplete = " or ".join(f"`{k}` is null" for k in keys)
+    stored = read_table(spark, spec, path)
+    gone = unmatched_target(stored.where(f"not ({incomplete})"), present, keys)
+    outcome = UpsertOutcome(created=False, staging=staging)
+    if gone.isEmpty():
+        return outcome
+    if parts:
+        outcome.touched = [tuple(r) for r in gone.select(*parts).distinct().collect()]
+        stored = read_partition_dirs(spark, spec, path, outcome.touched)
+    kept = matched_target(stored, present, keys).unionByName(stored.where(incomplete))
+    outcome.emptied = _replace_touched(spark, spec, path, kept, outcome.touched, staging)
     return outcome

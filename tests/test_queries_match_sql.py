@@ -40,6 +40,7 @@ QUERIES = {
     "silver_gold_reconciliation": layer_reports.silver_gold_reconciliation,
     "gold_stale_attributes": layer_reports.gold_stale_attributes,
     "silent_devices": layer_reports.silent_devices,
+    "co2_alert_episodes": layer_reports.co2_alert_episodes,
     "arrivals_per_day": landing_reports.arrivals_per_day,
     "arrival_delay_histogram": landing_reports.arrival_delay_histogram,
     "late_row_report": landing_reports.late_row_report,
@@ -66,6 +67,7 @@ QUERIES = {
     "silver_rejects": layer_jobs.silver_rejects_query,
     "device_master_upsert": layer_jobs.device_master_upsert,
     "full_refresh": layer_jobs.full_refresh_query,
+    "gold_attributes_in_force": layer_jobs.gold_attributes_in_force,
     "avg_report": layer_jobs.avg_report,
     "avg_report_unlabeled": layer_jobs.avg_report_unlabeled,
     "partition_value_roundtrip": layer_jobs.partition_value_roundtrip,
