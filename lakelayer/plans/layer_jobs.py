@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelayer.operators.readings import type_readings
 from lakelayer.plans.pipeline import (
-    DEVICE_CONFLICTS,
     SILVER_REJECTS,
     LayerPaths,
     build_gold_as_of,
@@ -73,12 +72,6 @@ def device_master_upsert(spark: SparkSession, root: str) -> DataFrame:
     return read_device_master(spark, paths)
 
 
-def device_conflicts_written(spark: SparkSession, root: str) -> DataFrame:
-    """The conflict output of the device master job."""
-    paths = fresh_environment(spark, "device-conflicts")
-    upsert_device_master(spark, Lake(spark, root).device_feed(), paths)
-    return read_table(spark, DEVICE_CONFLICTS, paths.device_conflicts)
-
 
 def full_refresh_query(spark: SparkSession, root: str) -> DataFrame:
     """Build master, bronze, silver and gold from the whole landing zone; return gold."""

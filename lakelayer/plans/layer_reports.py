@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayer.functions.calendar import arrival_delay, calendar_month, calendar_year
-from lakelayer.operators.aggregates import exists_any, group_means, measure_means
+from lakelayer.operators.aggregates import exists_any, measure_means
 from lakelayer.operators.devices import device_master
 from lakelayer.operators.merge import unmatched_target
 from lakelayer.schemas import MEASURES, READING_KEY
@@ -327,8 +327,3 @@ def silent_devices(
     return joined.where(
         F.col("last_reading").isNull() | (F.unix_micros("last_reading") < F.lit(cutoff_micros))
     ).select("code", "area", "customer", "last_reading")
-
-
-def avg_report_frame(gold: DataFrame) -> DataFrame:
-    """Means per calendar month (no year) and area over the whole gold table."""
-    return group_means(gold, ["month", "area"])
