@@ -72,7 +72,6 @@ def device_master_upsert(spark: SparkSession, root: str) -> DataFrame:
     return read_device_master(spark, paths)
 
 
-
 def full_refresh_query(spark: SparkSession, root: str) -> DataFrame:
     """Build master, bronze, silver and gold from the whole landing zone; return gold."""
     paths = fresh_environment(spark, "full-refresh")
