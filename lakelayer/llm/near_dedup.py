@@ -6,15 +6,20 @@ an exponent. Registers merge by maximum and agree between two texts about as
 often as their sets overlap.
 
 * Texts with the same set are one class; its smallest id stands for it.
-* Bands of registers put similar texts into common buckets. In every bucket all
+* Bands of registers put similar texts into common buckets; of the pairs that
+  share 80 % of their shingles, about 5 in a million have none. In every bucket all
   members are paired with one of them, another one in each band, so a bucket of
   any size gives as many pairs as it has members.
 * A likelihood estimate from both sketches drops clearly different pairs, and
   the full shingle sets decide the rest.
-* Links are closed to components.
-
-Among very many look-alikes that are no near duplicates of each other, a link can
-be missed if its two texts are never paired in any of their common buckets.
+* Links are closed to components. That settles buckets whose members all end in
+  one component. Look-alikes, such as filled-in forms or copies that were each
+  edited elsewhere, leave others open, and two of them may be linked though
+  neither is linked to the one it was paired with. Texts that open buckets hold
+  together form a group, and in a group the full sets of all texts are compared.
+
+A group is compared in blocks, every two blocks in a task of their own. A task
+returns at most one link less than it has components, however many texts match.
 """
 
 from __future__ import annotations
@@ -37,6 +42,11 @@ BASE, RATE, TOP = 1.001, 20.0, 65_535
 # A sketch of 240 registers strays from the true similarity by less than this, six deviations.
 ESTIMATE_MARGIN = 0.15
 
+# Texts and shingles in a block of a group, about.
+BLOCK_TEXTS, BLOCK_SHINGLES = 128, 250_000
+# Shingles counted at a time when the texts of two blocks are compared.
+COLUMNS = 4096
+
 _FACTORS = np.random.default_rng(17).integers(1, 1 << 63, BANDS * BAND_REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -147,6 +157,83 @@ def _verified(percent: int):
     return run
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of common members of every two of the sets; the diagonal counts only members that another set has too."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, texts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = texts > 1
+    number = np.cumsum(shared) - 1
+    row, column = row[shared[column]], number[column[shared[column]]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        common += (has @ has.T).astype(np.int64)
+    return common
+
+
+def _joined(percent: int):
+    """Links between the components of a table of texts, without those that follow from others."""
+
+    def run(table: pa.Table) -> pa.Table:
+        component = table.column("component").to_numpy()
+        found: list[tuple[int, int]] = []
+        if (component != component[0]).any():
+            texts = table.column("text").combine_chunks()
+            sets = [s for _, _, data, offsets in pieces(texts) for s in shingle_sets(data, offsets)]
+            size, common = np.array([len(s) for s in sets]), common_shingles(sets)
+            linked = 100 * common >= percent * (size[:, None] + size - common)
+            a, b = np.nonzero(linked & (component[:, None] < component))
+            above = {c: c for c in component.tolist()}
+            for pair in zip(component[a].tolist(), component[b].tolist()):
+                ends = []
+                for c in pair:
+                    while above[c] != c:
+                        above[c] = c = above[above[c]]
+                    ends.append(c)
+                if ends[0] != ends[1]:
+                    above[max(ends)] = min(ends)
+                    found.append(pair)
+        return pa.table({k: pa.array([pair[at] for pair in found], pa.int64()) for at, k in enumerate("ab")})
+
+    return run
+
+
+def _open_groups(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows (id, n_shingles, component, group) of the texts in buckets whose members are in several components."""
+    members = buckets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    members = members.join(several.select("bucket"), "bucket", "left_semi").checkpoint()
+    groups = connected_components(members.select(F.col("id").alias("a"), F.col("centre").alias("b")))
+    return (
+        members.select("id", "n_shingles", "component")
+        .distinct()
+        .join(groups.withColumnRenamed("component", "group"), "id", "left")
+        .withColumn("group", F.coalesce("group", "id"))
+        .checkpoint()
+    )
+
+
+def _links_in_groups(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components, from comparing all texts of each group."""
+    blocks = groups.groupBy("group").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+    )
+    return (
+        groups.join(blocks, "group")
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        .join(texts, "id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .where("blocks = 1 or block != other")
+        .select("group", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "component", "text")
+        .groupBy("group", "first", "second")
+        .applyInArrow(_joined(percent), "a long, b long")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80
 ) -> DataFrame:
@@ -165,16 +252,16 @@ def near_duplicates(
     classes = sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("class"))
     of_class = sketches.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
 
-    members = of_class.select("id", F.explode("bands").alias("bucket"))
+    members = of_class.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     centres = (
         members.groupBy("bucket")
         .agg(F.min(F.struct(F.xxhash64("id", "bucket"), "id")).alias("least"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("bucket", F.col("least.id").alias("centre"))
+        .select("bucket", F.col("least.id").alias("centre"), "n")
     )
+    buckets = members.join(centres, "bucket").checkpoint()
     pairs = (
-        members.join(centres, "bucket")
-        .where("id != centre")
+        buckets.where("id != centre")
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
         .distinct()
     )
@@ -186,7 +273,8 @@ def near_duplicates(
         .mapInArrow(_estimated(percent / 100 - ESTIMATE_MARGIN), "a long, b long")
         .checkpoint()
     )
-    named = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    crowded = buckets.where("n > 2")  # a bucket of two is settled by its one pair
+    named = likely.select(F.explode(F.array("a", "b")).alias("id")).union(crowded.select("id")).distinct()
     texts = docs.join(named, "id", "left_semi").checkpoint()
     links = (
         likely.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -194,9 +282,13 @@ def near_duplicates(
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(_verified(percent), "a long, b long")
     )
-    components = connected_components(links).withColumnRenamed("id", "class")
-    named_classes = classes.join(components, "class", "left").select(
-        "set_a", "set_b", F.coalesce("component", "class").alias("component")
+    components = connected_components(links)
+    joined = connected_components(_links_in_groups(_open_groups(crowded, components), texts, percent))
+    named_classes = (
+        classes.join(components.withColumnRenamed("id", "class"), "class", "left")
+        .withColumn("component", F.coalesce("component", "class"))
+        .join(joined.select(F.col("id").alias("component"), F.col("component").alias("least")), "component", "left")
+        .select("set_a", "set_b", F.coalesce("least", "component").alias("component"))
     )
     result = sketches.select("id", "n_shingles", "set_a", "set_b").join(named_classes, ["set_a", "set_b"], "left")
     component = F.coalesce("component", "id")

@@ -107,6 +107,23 @@ def test_near_duplicates_link_only_similar_texts(spark):
     assert [k for k in range(8) if found[k][1]] == [0, 3, 4, 5, 6]
 
 
+def test_near_duplicates_join_copies_edited_in_other_places(spark):
+    """Made-up copies are near duplicates of their original but not of each other; all belong to its component."""
+    rng = random.Random(8)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(900)]
+    made = {1000: " ".join(original)}
+    for k in range(300):
+        copy = list(original)
+        for at in rng.sample(range(5, 895), 11):
+            copy[at] = f"edit{k}x{at}"
+        made[k] = " ".join(copy)
+    sets = {k: {tuple(t.split()[i : i + 5]) for i in range(896)} for k, t in made.items()}
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert all(alike(k, 1000) >= 0.85 for k in range(300)) and alike(0, 1) < 0.85
+    rows = near_dedup.near_duplicates(spark.createDataFrame([(k, t, 7, "x") for k, t in made.items()], DOCS), percent=85)
+    assert {r.component_id for r in rows.collect()} == {0}
+
+
 def test_near_duplicates_among_filled_in_forms(spark):
     """Made-up forms are alike but no near duplicates; each has one nearly equal copy, which must be found."""
     rng = random.Random(6)
