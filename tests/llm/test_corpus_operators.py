@@ -229,6 +229,21 @@ def test_main_text(spark):
     assert found == {1: "A & B\none two three\nfour\nfive", 2: "", 3: "", 4: "A & B\none two three\nfour\nfive"}
 
 
+def main_texts(spark, rows: list[tuple[str | None, str]]) -> list[str]:
+    pages = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "page_id long, url string, html string")
+    return [r.text for r in html_wrappers.extract_main_text(pages).orderBy("page_id").collect()]
+
+
+def test_main_text_of_a_host_with_several_templates(spark):
+    """An article element on some pages, or on pages without a URL, takes no text from the others."""
+    article = "<body><article><p>First story</p></article><div>Other</div></body>"
+    plain = "<body><div><p>A story in a plain division</p></div><ul><li>Link</li></ul></body>"
+    listed = "<body><section><p>Short</p></section><ul><li>" + "Many links " * 30 + "</li></ul></body>"
+    rows = [(url, page) for url in ("http://a.example/x", None) for page in (article, plain)]
+    expected = ["First story", "A story in a plain division"]
+    assert main_texts(spark, [*rows, ("http://a.example/y", listed), (None, listed)])[:4] == expected * 2
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
