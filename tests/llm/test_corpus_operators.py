@@ -244,6 +244,14 @@ def test_main_text_of_a_host_with_several_templates(spark):
     assert main_texts(spark, [*rows, ("http://a.example/y", listed), (None, listed)])[:4] == expected * 2
 
 
+def test_main_text_container_by_the_text_of_all_pages(spark):
+    """One page with a short text and a long list doesn't turn the list into the main text of its host."""
+    page = lambda text, links: f"<body><div><p>{text}</p></div><ul><li>{links}</li></ul></body>"
+    texts = ["s" * 90, *(c * 4000 for c in "abc")]
+    rows = [("http://a.example/x", page(text, "l" * (300 if len(text) == 90 else 100))) for text in texts]
+    assert main_texts(spark, rows) == texts
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
