@@ -15,14 +15,18 @@ round grows with the data.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,42 +41,85 @@ FAN_IN = 16
 # Sequences over half full that a task hands on: FAN_IN for each of five rounds, enough for a million tasks.
 HANDED_ON = 5 * FAN_IN
 # Words whose ids are remembered before the memory starts anew.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
+# Lower-case letters that every step before the merges leaves alone.
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
+# Texts taken together hold about this much, or are a single longer one.
+TEXT_BYTES = 1 << 22
+
+
+def word_ranks(vocabulary: dict[str, int], word_end: str) -> dict[bytes, int]:
+    """The vocabulary as ranks of byte strings, in which a space marks the end of a word.
+
+    Vocabularies write printable bytes as themselves and number the others from 256 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    ranks = {}
+    for token, rank in vocabulary.items():
+        stem = token.removesuffix(word_end)
+        if all(c in byte_of for c in stem):
+            ranks[bytes(byte_of[c] for c in stem) + b" " * (stem != token)] = rank
+    return ranks
 
 
 class WordIds:
     """Token ids of texts, put together from the ids of their words.
 
-    The tokenizer drops white space and joins nothing across it, so a word has
-    the same ids in every text, and each distinct word is encoded once.
+    The tokenizer is a byte-level BPE that folds case, drops white space and joins
+    nothing across it. So a word has the same ids in every text, and each distinct
+    word is encoded once. Words of plain lower-case letters, nearly all, need only
+    the merges; the full tokenizer takes the rest.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        model = json.loads(vocabulary)["model"]
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = word_ranks({t: k for t, k in model["vocab"].items() if t not in special}, model["end_of_word_suffix"])
+        self.merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends_word[[rank for token, rank in ranks.items() if token.endswith(b" ")]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def of(self, texts: list[bytes]) -> list[np.ndarray]:
+    def _learn(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ends = np.append(self.ends, len(self.ids) + ends)
+        self.ids = np.append(self.ids, ids)
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where the ids of each of these distinct words lie."""
+        new = [word for word in words if word not in self.known]
+        if new and len(self.known) > KNOWN_WORDS:
+            self._forget()
+            new = words
+        if plain := [word for word in new if PLAIN_WORD(word)]:
+            ids = np.array(self.merges.encode_ordinary(" ".join(plain) + " "), np.uint32)
+            self._learn(plain, ids, np.flatnonzero(self.ends_word[ids]) + 1)
+        others = [word for word in new if not PLAIN_WORD(word)]
+        for k in range(0, len(others), 4096):
+            part = others[k : k + 4096]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            self._learn(part, np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum(list(map(len, found))))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def of(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [text.split() for text in texts]  # at ASCII white space only
-        words = [word for text in split for word in text]
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self._forget()
-                new = list(set(words))
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in found]))
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        # The tokenizer folds case and parts letters and digits from punctuation, so fewer words differ.
+        texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z0-9])([!-/:-@\[-`{-~])", r"\1 \2")
+        split = pc.ascii_split_whitespace(texts)
+        words = pc.list_flatten(split).dictionary_encode()
+        at = self._places(words.dictionary.to_pylist())[words.indices.to_numpy()] if len(words) else np.zeros(0, np.int64)
         counts = self.ends[at + 1] - self.ends[at]
         ids = self.ids[repeated_ranges(self.ends[at], counts)]
-        borders = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum([len(text) for text in split]))]
+        n_words = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        borders = np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(n_words))]
         return [ids[a:b] for a, b in zip(borders, borders[1:])]
 
 
@@ -81,8 +128,9 @@ def _pieces(vocabulary, room: int):
         words = None
         for batch in batches:
             words = words or WordIds(vocabulary.value)
-            for row, end, data, offsets in pieces(batch.column(1)):
-                found = words.of([data[a:b].tobytes() for a, b in zip(offsets, offsets[1:])])
+            texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
+            for row, end, _, _ in pieces(texts, TEXT_BYTES):
+                found = words.of(texts.slice(row, end - row))
                 rows, numbers, starts, lengths, sums = [], [], [], [], []
                 for k, ids in enumerate(found):
                     ids = np.append(ids, END_OF_TEXT).astype("<u4")
@@ -185,8 +233,8 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece: its document, number, start and length in tokens, CRC-32 of its ids, sequence and offset there.
 
-    ``vocabulary`` is the JSON text of a tokenizer that drops white space. Every
-    document ends with the id 0, so NULL and empty texts have one token. Repeated
+    ``vocabulary`` is the JSON text of a byte-level BPE tokenizer with word ends, which
+    folds case and drops white space. Every document ends with the id 0, so NULL and empty texts have one token. Repeated
     rows are packed once each, and an empty table gives no rows.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))

@@ -57,6 +57,14 @@ def test_pieces_and_places(spark, vocabulary, texts):
     assert len(sequences) <= -(-total // 2048) + 1
 
 
+def test_plain_words_have_the_ids_of_the_tokenizer(vocabulary):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("etaoinshrdlucmfwypvbgkqjxzéüßñ", k=rng.randint(1, 20))) for _ in range(20_000)]
+    tokenizer = Tokenizer.from_str(vocabulary)
+    expected = [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert [ids.tolist() for ids in packing.WordIds(vocabulary).of(pa.array(words, pa.large_string()))] == expected
+
+
 def test_empty_table(spark, vocabulary):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary).collect() == []
 
