@@ -31,7 +31,6 @@ READING_LINE_FIELDS = (
 # declared type accepts.
 _ACCEPTED_KIND = {"string": "STRING", "bigint": "BIGINT"}
 
-_END_MARK = "end of landing line"
 _EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
@@ -44,12 +43,16 @@ def parsed_line(line: Column) -> Column:
 
     The parser ignores what follows a first value. So the line is parsed as the
     first element of an array that an end mark closes: text after the value
-    moves the mark from its place or breaks the array.
+    moves the mark from its place or breaks the array. The mark is a digest of the
+    line, so no line can hold its own.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), stripped(line), F.lit(f',"{_END_MARK}"]')))
+    text = stripped(line)
+    mark = F.sha2(F.encode(text, "UTF-8"), 256)
+    marked = F.struct(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))).alias("parsed"), mark.alias("mark"))
     whole = lambda v: F.when(
-        (F.try_variant_get(v, "$[1]", "string") == _END_MARK) & F.try_variant_get(v, "$[2]", "variant").isNull(),
-        F.try_variant_get(v, "$[0]", "variant"),
+        (F.try_variant_get(v["parsed"], "$[1]", "string") == v["mark"])
+        & F.try_variant_get(v["parsed"], "$[2]", "variant").isNull(),
+        F.try_variant_get(v["parsed"], "$[0]", "variant"),
     )
     return F.transform(F.array(marked), whole)[0]
 

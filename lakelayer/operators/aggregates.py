@@ -29,8 +29,12 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def exists_any(df: DataFrame, condition: Column, name: str = "exists") -> DataFrame:
-    """One row telling whether any row meets ``condition`` (NULL counts as false)."""
-    return df.agg(F.coalesce(F.bool_or(condition), F.lit(False)).alias(name))
+    """One row telling whether any row meets ``condition`` (NULL counts as false).
+
+    Files are read a few at a time, more in each step, and the first match ends the scan.
+    """
+    found = bool(df.where(condition).select(F.lit(True)).take(1))
+    return df.sparkSession.createDataFrame([(found,)], f"`{name}` boolean")
 
 
 def row_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:

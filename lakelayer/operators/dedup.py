@@ -15,6 +15,7 @@ before they are exchanged.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ COPY_ORDER = ("humidity", "received", "CO2_level", "temperature")
 
 RANK_COL = "_copy_rank"
 
+_ALL_BEFORE = (Window.unboundedPreceding, Window.currentRow)
+_STRETCH = 10_000
+
 
 def copy_order(columns: Sequence[str] = COPY_ORDER) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
@@ -45,6 +49,37 @@ def rank_rows(
     return df.withColumn(rank_col, F.row_number().over(window))
 
 
+def number_rows(
+    df: DataFrame,
+    keys: Sequence[str] = READING_KEY,
+    order: Sequence[str] = COPY_ORDER,
+    rank_col: str = RANK_COL,
+) -> DataFrame:
+    """``rank_rows`` for keys with any number of rows: no task sorts all rows of a key.
+
+    Equal rows are counted first. The counts are summed per value of the first two
+    order columns, and running sums over those tell how many rows of the key lie
+    before each. Numbers within a value then come from a second running sum.
+    """
+    outer = [*keys, *order[:2]]
+    equal = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_value = equal.groupBy(*outer).agg(F.sum("_n").alias("_size"))
+    over_key = Window.partitionBy(*keys).orderBy(*copy_order(order[:2])).rowsBetween(*_ALL_BEFORE)
+    before = per_value.select(
+        *[F.col(c).alias(f"_{i}") for i, c in enumerate(outer)],
+        (F.sum("_size").over(over_key) - F.col("_size")).alias("_before"),
+    )
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{i}")) for i, c in enumerate(outer)])
+    within = Window.partitionBy(*outer).orderBy(*copy_order(order[2:])).rowsBetween(*_ALL_BEFORE)
+    last = F.col("_before") + F.sum("_n").over(within)
+    placed = equal.join(before, same).select(*df.columns, (last - F.col("_n")).alias("_first"), last.alias("_last"))
+    # Long runs of equal rows are numbered in stretches, so that no array grows with them.
+    stretches = F.explode(F.sequence("_first", F.col("_last") - 1, F.lit(_STRETCH)))
+    placed = placed.select(*df.columns, "_last", stretches.alias("_first"))
+    end = F.least("_last", F.col("_first") + _STRETCH)
+    return placed.select(*df.columns, F.explode(F.sequence((F.col("_first") + 1).cast("int"), end.cast("int"))).alias(rank_col))
+
+
 def keep_first(
     df: DataFrame,
     keys: Sequence[str] = READING_KEY,

@@ -96,6 +96,44 @@ def upsert_frames(
     return kept.unionByName(renamed.select(*target.columns))
 
 
+def match_summary(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str] | Mapping[str, str],
+    null_safe: bool = False,
+    places: Sequence[str] = (),
+) -> DataFrame:
+    """One row about the matches of a batch, from a single join over the target.
+
+    ``updated_rows`` counts target rows that a source row matches,
+    ``matched_rows`` source rows that match a target row, ``most_for_one`` is the
+    largest number of source rows with one matching key, and ``places`` holds the
+    distinct values that the matched target rows have in the columns ``places``.
+    """
+    pairs = _key_map(keys)
+    names = [f"_k_{t}" for t in pairs]
+    skeys = _source_keys(source, pairs)
+    if not null_safe:
+        skeys = skeys.where(~_any_null(names))
+    skeys = skeys.groupBy(*names).agg(F.count(F.lit(1)).alias("_copies"))
+    columns = target.select(*dict.fromkeys([*pairs, *places]))
+    per_key = (
+        columns.join(skeys, _match(columns, skeys, pairs, null_safe))
+        .groupBy(*names)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.first("_copies").alias("copies"),
+            F.collect_set(F.struct(*places) if places else F.struct(F.lit(True))).alias("places"),
+        )
+    )
+    return per_key.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("updated_rows"),
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("matched_rows"),
+        F.coalesce(F.max("copies"), F.lit(0)).alias("most_for_one"),
+        F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
+    )
+
+
 def duplicate_source_matches(
     target: DataFrame,
     source: DataFrame,
@@ -129,32 +167,13 @@ def upsert_metrics(
 
     ``updated_rows`` counts target rows matched by a source row (several equal
     target rows each count); ``inserted_rows`` counts source rows that match no
-    target row.  All four counts come from one aggregation over a tagged union.
+    target row.
     """
-    pairs = _key_map(keys)
-    renamed = source
-    for t, s in pairs.items():
-        if t != s:
-            renamed = renamed.withColumnRenamed(s, t)
-    kcols = list(pairs)
-    tkeys = target.select(*kcols)
-    skeys = renamed.select(*kcols)
-    updated = matched_target(tkeys, skeys, kcols, null_safe)
-    untouched = unmatched_target(tkeys, skeys, kcols, null_safe)
-    inserted = unmatched_target(skeys, tkeys, kcols, null_safe)
-    tagged = (
-        skeys.select(F.lit("source").alias("tag"))
-        .unionByName(inserted.select(F.lit("inserted").alias("tag")))
-        .unionByName(updated.select(F.lit("updated").alias("tag")))
-        .unionByName(untouched.select(F.lit("untouched").alias("tag")))
-    )
-
-    def n(tag: str) -> Column:
-        return F.count_if(F.col("tag") == tag)
-
-    return tagged.agg(
-        n("source").alias("source_rows"),
-        n("inserted").alias("inserted_rows"),
-        n("updated").alias("updated_rows"),
-        (n("untouched") + n("source")).alias("output_rows"),
+    found = match_summary(target, source, keys, null_safe)
+    sizes = source.agg(F.count(F.lit(1)).alias("source_rows")).join(target.agg(F.count(F.lit(1)).alias("target_rows")))
+    return sizes.join(found).select(
+        "source_rows",
+        (F.col("source_rows") - F.col("matched_rows")).alias("inserted_rows"),
+        "updated_rows",
+        (F.col("target_rows") - F.col("updated_rows") + F.col("source_rows")).alias("output_rows"),
     )

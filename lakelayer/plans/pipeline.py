@@ -19,18 +19,20 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayer.functions.calendar import arrival_delay, calendar_year
+from lakelayer.functions.json_lines import READING_LINE_FIELDS, decode_lines
 from lakelayer.operators.aggregates import group_means
 from lakelayer.operators.dedup import RANK_COL, rank_rows, silver_keep, silver_rejects
 from lakelayer.operators.devices import conflicting_rows, device_master, latest_states, state_periods
 from lakelayer.operators.enrich import enrich_as_of, enrich_readings
 from lakelayer.operators.readings import type_readings
+from lakelayer.plans.landing_ingest import write_line_quarantine
 from lakelayer.schemas import (
     BRONZE,
     DEVICE_MASTER,
@@ -42,14 +44,18 @@ from lakelayer.schemas import (
     TableSpec,
 )
 from lakelayer.session import configure_session
+from lakelayer.sinks.columns import add_columns
+from lakelayer.sinks.compaction import compact_partitions
 from lakelayer.sinks.reports import write_csv_report
 from lakelayer.sinks.tables import (
     UpsertOutcome,
+    append_rows,
     create_table,
     delete_missing,
     finish_publishes,
     overwrite_partitions,
     overwrite_table,
+    undo_load,
     upsert_table,
 )
 from lakelayer.sources.files import scan_json, scan_partitions
@@ -117,6 +123,14 @@ class LayerPaths:
     def reports(self) -> str:
         return join_path(self.root, "report", "month_area_avg_report")
 
+    @property
+    def report_sums(self) -> str:
+        return join_path(self.root, "report", "month_area_sums")
+
+    @property
+    def line_quarantine(self) -> str:
+        return join_path(self.root, "quarantine", "landing_lines")
+
     def staging(self, label: str, run_id: str) -> str:
         return join_path(self.root, "_staging", f"{label}-{run_id}")
 
@@ -184,6 +198,24 @@ def rebuild_bronze(spark: SparkSession, paths: LayerPaths, days: Iterable[dt.dat
     overwrite_table(typed, BRONZE, paths.bronze, paths.staging("bronze", run_id))
 
 
+def add_landing_lines(
+    spark: SparkSession, paths: LayerPaths, lines: DataFrame, new_fields: Sequence[tuple[str, str]] = ()
+) -> TableSpec:
+    """Add the readings in raw landing lines to bronze, which gains the columns of ``new_fields``.
+
+    ``new_fields`` are names and types of record fields beside the declared ones.
+    Readings stored before have NULL in them. Lines that are not one JSON object go
+    to the quarantine. Returns the spec to read bronze with.
+    """
+    configure_session(spark)
+    table = add_columns(spark, BRONZE, paths.bronze, ", ".join(f"`{name}` {kind}" for name, kind in new_fields)) if new_fields else BRONZE
+    write_line_quarantine(lines, paths.line_quarantine)
+    decoded = decode_lines(lines, [*READING_LINE_FIELDS, *new_fields])
+    typed = type_readings(decoded, keep=[name for name, _ in new_fields])
+    append_rows(typed, replace(table, ddl=typed.schema.toDDL()), paths.bronze)
+    return table
+
+
 # ----------------------------------------------------------------- silver
 
 
@@ -200,8 +232,12 @@ def upsert_silver(
     run_id: str | None = None,
     with_metrics: bool = False,
     publish_step: bool = True,
+    undoable: bool = False,
 ) -> UpsertOutcome:
-    """Upsert the kept rows of the chosen arrival days into silver by (device, instant)."""
+    """Upsert the kept rows of the chosen arrival days into silver by (device, instant).
+
+    An ``undoable`` load can be taken back with ``undo_silver_load``.
+    """
     configure_session(spark)
     run_id = run_id or _run_id()
     kept = silver_batch(spark, paths, days)
@@ -213,9 +249,29 @@ def upsert_silver(
         paths.staging("silver", run_id),
         with_metrics=with_metrics,
         publish_step=publish_step,
+        undoable=undoable,
     )
 
 
+def undo_silver_load(spark: SparkSession, paths: LayerPaths, run_id: str | None = None) -> UpsertOutcome:
+    """Take back the latest load of silver: the rows it replaced return and those it added go."""
+    configure_session(spark)
+    return undo_load(spark, SILVER, paths.silver, paths.staging("undo", run_id or _run_id()))
+
+
+def compact_layers(spark: SparkSession, paths: LayerPaths, before: dt.date, run_id: str | None = None) -> dict[str, list[tuple]]:
+    """Rewrite bronze and silver partitions of days before ``before`` that hold many small files.
+
+    Silver files are sorted by device, so that a one-device lookup skips most of them.
+    """
+    configure_session(spark)
+    run_id = run_id or _run_id()
+    return {
+        name: compact_partitions(spark, table, path, before, paths.staging(f"compact-{name}", run_id))
+        for name, table, path in (("bronze", BRONZE, paths.bronze), ("silver", SILVER, paths.silver))
+    }
+
+
 def first_load_silver(spark: SparkSession, typed: DataFrame, paths: LayerPaths) -> None:
     """Create silver from every typed reading, with no prior table."""
     configure_session(spark)

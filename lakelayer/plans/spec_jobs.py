@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from lakelayer.operators.dedup import silver_keep
 from lakelayer.operators.readings import type_readings
 from lakelayer.plans.jobs import JobRunner, SpecError, parse_spec
-from lakelayer.schemas import DEVICE_FEED_DDL, LANDING_READINGS_DDL, SILVER_DDL
+from lakelayer.schemas import BRONZE_DDL, DEVICE_FEED_DDL, LANDING_READINGS_DDL, SILVER_DDL
 from lakelayer.session import configure_session, new_run_folder
+from lakelayer.sources.file_facts import parquet_files
 from lakelayer.sources.tables import read_table
 from lakelayer.schemas import TableSpec
 
@@ -51,6 +52,36 @@ def sql_transform_job(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, TableSpec("coverage", COVERAGE_DDL), path)
 
 
+def bronze_rebuild_spec(root: str, out: str, options: dict[str, str]) -> dict:
+    """All landing readings typed into one bronze table without partitions, written with the given options."""
+    return {
+        "env": "lake",
+        "extract": {"format": "parquet", "load": f"{root}/readings.parquet", "schema": LANDING_READINGS_DDL},
+        "transform": {"sql": str(SQL_DIR / "bronze_samples.sql")},
+        "load": {
+            "format": "table",
+            "mode": "overwrite",
+            "load_path": f"{out}/{{ENV}}/bronze/samples",
+            "partitions": [],
+            "options": options,
+            "schema": BRONZE_DDL,
+        },
+    }
+
+
+def load_writer_options(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild bronze as gzip files of at most 10,000 rows and describe the files that were stored."""
+    configure_session(spark)
+    spec = bronze_rebuild_spec(root, new_run_folder(spark, "writer-options"), {"compression": "gzip", "maxRecordsPerFile": "10000"})
+    files = parquet_files(spark, JobRunner(spec).run(spark))
+    return files.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.count_if(F.col("n_rows") > 0).alias("n_files"),
+        F.coalesce(F.max("n_rows"), F.lit(0)).alias("max_file_rows"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("compression")))), ",").alias("compression"),
+    )
+
+
 class SilverFromLanding(JobRunner):
     """A job with its own transform code: the silver keep rule applied in Python."""
 

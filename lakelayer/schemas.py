@@ -60,7 +60,8 @@ class TableSpec:
     function of the key, or NULL when a writer lacked it, so a keyed upsert
     can prune the target to the source's values of those columns (plus the
     NULL partition) before it looks for matches.  ``write_options`` go to the
-    Parquet writer, such as ``("compression", "zstd")``.
+    Parquet writer, such as ``("compression", "zstd")``.  ``sort_by`` orders the
+    rows of each file, so that a filter on these columns skips most of it.
     """
 
     name: str
@@ -69,6 +70,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     derived_partitions: tuple[str, ...] = field(default=())
     write_options: tuple[tuple[str, str], ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -78,6 +80,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def text_partitions(self) -> list[str]:
+        return [c for c in self.partition_by if self.schema[c].dataType.simpleString() == "string"]
+
 
 BRONZE = TableSpec("bronze_samples", BRONZE_DDL, partition_by=("received",))
 SILVER = TableSpec(
@@ -86,6 +92,7 @@ SILVER = TableSpec(
     partition_by=("timestamp",),
     keys=READING_KEY,
     derived_partitions=("timestamp",),
+    sort_by=READING_KEY,
 )
 GOLD = TableSpec(
     "gold_samples_devices",

@@ -30,23 +30,28 @@ from dataclasses import dataclass, field
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakelayer.operators.merge import (
     duplicate_source_matches,
+    match_summary,
     matched_target,
     unmatched_target,
     upsert_frames,
-    upsert_metrics,
 )
 from lakelayer.schemas import TableSpec
+from lakelayer.sinks.loads import keep_replaced, latest_load, log_other_change, log_undone
 from lakelayer.sources.files import empty_frame
 from lakelayer.sources.paths import (
     child_names,
     has_data_files,
     join_path,
+    marked_text,
+    marked_value,
     partition_path,
     path_exists,
     read_text,
+    remove_empty_folder,
     remove_run_folder,
     write_text,
 )
@@ -62,6 +67,9 @@ def _writer(df: DataFrame, spec: TableSpec):
     # Rebalance lets adaptive execution size output files and split a hot
     # partition value over several tasks instead of one.
     data = data.hint("rebalance", *spec.partition_by) if spec.partition_by else data.hint("rebalance")
+    data = data.withColumns({c: marked_text(F.col(c)) for c in spec.text_partitions})
+    if spec.sort_by:
+        data = data.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
     writer = data.write.format("parquet").options(**dict(spec.write_options))
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
@@ -132,72 +140,40 @@ def overwrite_table(df: DataFrame, spec: TableSpec, path: str, staging: str) ->
     remove_run_folder(df.sparkSession, staging)
 
 
-def _sql_literal(value: object) -> str:
+def _sql_text(value: object) -> str:
     if value is None:
         return "NULL"
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, dt.datetime):
-        return f"TIMESTAMP'{value.isoformat(sep=' ')}'"
-    if isinstance(value, dt.date):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(value, (int, float)):
-        return repr(value)
     text = str(value).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{text}'"
 
 
 def clear_partitions(spark: SparkSession, spec: TableSpec, path: str, partitions: Sequence[tuple]) -> None:
-    """Empty the named partitions of a table.
+    """Remove the named partitions of a table.
 
     Spark's own ``INSERT OVERWRITE`` replaces each partition with an empty
     result, through a short-lived external catalog entry over the table's
-    folder (dropping the entry keeps the data).  A static partition spec
-    cannot hold NULL for a non-string column, so such a partition is cleared
-    through an entry located at its own folder instead, which leaves one
-    empty file there.
+    folder (dropping the entry keeps the data). The entry takes every partition
+    value as the text of its folder, since only text can be NULL there.
     """
     if not partitions:
         return
-    kinds = {f.name: f.dataType.simpleString() for f in spec.schema.fields}
-    data_fields = [f for f in spec.schema.fields if f.name not in spec.partition_by]
-    data_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
-    empty_select = ", ".join(
-        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_fields
+    fields = [(f.name, "string" if f.name in spec.partition_by else f.dataType.simpleString()) for f in spec.schema.fields]
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in fields)
+    nothing = ", ".join(f"CAST(NULL AS {kind})" for name, kind in fields if name not in spec.partition_by)
+    name = f"lakelayer_clear_{uuid.uuid4().hex[:12]}"
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(f'`{c}`' for c in spec.partition_by)}) "
+        f"LOCATION {_sql_text(path)}"
     )
-    by_spec = [
-        t for t in partitions
-        if all(v is not None or kinds[c] == "string" for c, v in zip(spec.partition_by, t))
-    ]
-    by_folder = [t for t in partitions if t not in by_spec]
-    if by_spec:
-        name = f"lakelayer_clear_{uuid.uuid4().hex[:12]}"
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
-        part_cols = ", ".join(f"`{c}`" for c in spec.partition_by)
-        spark.sql(
-            f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({part_cols}) "
-            f"LOCATION {_sql_literal(path)}"
-        )
-        try:
-            for values in by_spec:
-                spec_sql = ", ".join(
-                    f"`{c}` = {_sql_literal(v)}" for c, v in zip(spec.partition_by, values)
-                )
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {name} PARTITION ({spec_sql}) SELECT {empty_select} WHERE false"
-                )
-        finally:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-    for values in by_folder:
-        folder = partition_path(path, spec.partition_by, values)
-        if not path_exists(spark, folder):
-            continue
-        name = f"lakelayer_clear_{uuid.uuid4().hex[:12]}"
-        spark.sql(f"CREATE TABLE {name} ({data_ddl}) USING parquet LOCATION {_sql_literal(folder)}")
-        try:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT {empty_select} WHERE false")
-        finally:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    try:
+        for values in partitions:
+            where = ", ".join(f"`{c}` = {_sql_text(marked_value(v))}" for c, v in zip(spec.partition_by, values))
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({where}) SELECT {nothing} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    for values in partitions:
+        # The catalog entry made an empty folder in the place of the one that was replaced.
+        remove_empty_folder(spark, partition_path(path, spec.partition_by, values))
 
 
 def _leading_derived(spec: TableSpec) -> list[str]:
@@ -214,22 +190,25 @@ def _manifest_path(staging: str) -> str:
     return join_path(staging, "_touched.json")
 
 
-def _write_manifest(spark: SparkSession, spec: TableSpec, staging: str, touched: list[tuple]) -> None:
-    rows = [[v.isoformat() if isinstance(v, dt.date) else v for v in t] for t in touched]
-    write_text(spark, _manifest_path(staging), json.dumps(rows))
+def _partition_rows(partitions: list[tuple]) -> list[list]:
+    """Partition values in a form that JSON holds."""
+    return [[v.isoformat() if isinstance(v, dt.date) else v for v in t] for t in partitions]
 
 
-def _read_manifest(spark: SparkSession, spec: TableSpec, staging: str) -> list[tuple]:
+def _partitions_of(spec: TableSpec, rows: list[list]) -> list[tuple]:
     kinds = [spec.schema[c].dataType.simpleString() for c in spec.partition_by]
-    out = []
-    for vals in json.loads(read_text(spark, _manifest_path(staging))):
-        out.append(
-            tuple(
-                dt.date.fromisoformat(v) if kind == "date" and v is not None else v
-                for kind, v in zip(kinds, vals)
-            )
-        )
-    return out
+    return [
+        tuple(dt.date.fromisoformat(v) if kind == "date" and v is not None else v for kind, v in zip(kinds, row))
+        for row in rows
+    ]
+
+
+def _write_manifest(spark: SparkSession, staging: str, touched: list[tuple]) -> None:
+    write_text(spark, _manifest_path(staging), json.dumps(_partition_rows(touched)))
+
+
+def _read_manifest(spark: SparkSession, spec: TableSpec, staging: str) -> list[tuple]:
+    return _partitions_of(spec, json.loads(read_text(spark, _manifest_path(staging))))
 
 
 @dataclass
@@ -300,21 +279,31 @@ def upsert_table(
     null_safe: bool = False,
     with_metrics: bool = False,
     publish_step: bool = True,
+    undoable: bool = False,
+    delete: DataFrame | None = None,
 ) -> UpsertOutcome:
     """Upsert ``source`` into the stored table at ``path`` on ``keys``.
 
     Creates the table when it holds no data.  Otherwise rewrites only the
     touched partitions through ``staging`` (a fresh folder of this run).
     ``publish_step=False`` stops after staging, as a failed publish would.
+    ``undoable`` keeps a copy of the touched partitions for ``undo_load``.
+    Stored rows with a key of ``delete``, rows in the table's own columns, go away.
+
+    A single join with the stored keys finds the touched partitions, the counts
+    for the metrics, and stored rows that several rows of the batch match.
     """
     keys = keys or spec.keys
     if not keys:
         raise ValueError(f"{spec.name} has no key to upsert on")
     finish_publishes(spark, spec, path)
     src = stage(source, spec, join_path(staging, "batch"))
+    keyed = src if delete is None else src.unionByName(stage(delete, spec, join_path(staging, "delete")))
     if not has_data_files(spark, path):
-        create_table(src, spec, path)
         written = [tuple(r) for r in src.select(*spec.partition_by).distinct().collect()] if spec.partition_by else []
+        if undoable:
+            keep_replaced(spark, path, src.limit(0), _partition_rows(written))
+        create_table(src, spec, path)
         outcome = UpsertOutcome(created=True, touched=written, staging=staging)
         if with_metrics:
             n = src.count()
@@ -323,46 +312,49 @@ def upsert_table(
         return outcome
 
     parts = list(spec.partition_by)
+    candidates = _possible_matches(spark, spec, path, keyed) if parts else read_table(spark, spec, path)
+    if parts or with_metrics or not null_safe:
+        found = match_summary(candidates, keyed, keys, null_safe, parts).first()
+        if not null_safe and found.most_for_one > 1:
+            example = duplicate_source_matches(candidates, keyed, keys).first()
+            raise ValueError(f"{spec.name}: several rows of the batch match one stored row, such as {tuple(example)}")
+    touched = []
     if parts:
-        derived = _leading_derived(spec)
-        src_parts = src.select(*parts).distinct()
-        if derived:
-            # A row written without a derived partition value (NULL) can hold
-            # any key, so those partitions are always searched for matches too.
-            known = {tuple(r) for r in src.select(*derived).distinct().collect()}
-            prefixes = {p for values in known for p in product(*[(v, None) for v in values])}
-            prefixes.add(tuple(None for _ in derived))
-            if len(derived) == len(parts):
-                prefixes -= {p for p in known if None not in p}  # among the batch's own partitions
-            candidates = read_partition_dirs(spark, spec, path, prefixes)
-        else:
-            candidates = read_table(spark, spec, path)
-        hit = matched_target(candidates, src, keys, null_safe).select(*parts)
-        touched_df = src_parts.unionByName(hit).distinct()
-        touched = [tuple(r) for r in touched_df.collect()]
-        scope = read_partition_dirs(spark, spec, path, touched)
-    else:
-        touched = []
-        scope = read_table(spark, spec, path)
-
-    if not null_safe and not duplicate_source_matches(scope, src, keys).isEmpty():
-        raise ValueError(f"{spec.name}: several rows of the batch match one stored row")
+        written = [tuple(r) for r in src.select(*parts).distinct().collect()]
+        touched = list(dict.fromkeys([*written, *(tuple(r) for r in found.places or [])]))
+    scope = read_partition_dirs(spark, spec, path, touched) if parts else candidates
 
     outcome = UpsertOutcome(created=False, touched=touched, staging=staging)
     if with_metrics:
-        # Matches can only lie in the touched partitions, so the metrics are
-        # computed there; the rest of the table only adds its row count,
-        # which Parquet answers from file footers.
-        scoped = upsert_metrics(scope, src, keys, null_safe).collect()[0].asDict()
-        total = read_table(spark, spec, path).count()
-        in_scope = scope.count() if parts else total
-        scoped["output_rows"] = total - in_scope + scoped["output_rows"]
-        outcome.metrics = scoped
-    merged = upsert_frames(scope, src, keys, null_safe)
-    outcome.emptied = _replace_touched(spark, spec, path, merged, touched, staging, publish_step)
+        # Row counts of stored files come from their footers.
+        n_source, n_target = src.count(), read_table(spark, spec, path).count()
+        outcome.metrics = {
+            "source_rows": n_source,
+            "inserted_rows": n_source - found.matched_rows,
+            "updated_rows": found.updated_rows,
+            "output_rows": n_target - found.updated_rows + n_source,
+        }
+    if delete is None:
+        merged = upsert_frames(scope, src, keys, null_safe)
+    else:
+        merged = unmatched_target(scope, keyed, keys, null_safe).unionByName(src)
+    outcome.emptied = _replace_touched(spark, spec, path, merged, touched, staging, publish_step, scope if undoable else None)
     return outcome
 
 
+def _possible_matches(spark: SparkSession, spec: TableSpec, path: str, src: DataFrame) -> DataFrame:
+    """The stored rows that can have a key of the batch, by the partition columns that follow from the key."""
+    derived = _leading_derived(spec)
+    if not derived:
+        return read_table(spark, spec, path)
+    # A row written without a derived partition value (NULL) can hold
+    # any key, so those partitions are always searched for matches too.
+    known = {tuple(r) for r in src.select(*derived).distinct().collect()}
+    prefixes = {p for values in known for p in product(*[(v, None) for v in values])}
+    prefixes.add(tuple(None for _ in derived))
+    return read_partition_dirs(spark, spec, path, prefixes)
+
+
 def _replace_touched(
     spark: SparkSession,
     spec: TableSpec,
@@ -371,11 +363,37 @@ def _replace_touched(
     touched: list[tuple],
     staging: str,
     publish_step: bool = True,
+    replaced: DataFrame | None = None,
 ) -> list[tuple]:
-    """Put ``rows`` in the place of the touched partitions; return those left empty."""
+    """Put ``rows`` in the place of the touched partitions; return those left empty.
+
+    ``replaced`` are the rows to keep for an undo: all of the touched partitions.
+    """
+    _stage_partitions(spark, spec, rows, touched, staging)
+    if replaced is not None:
+        keep_replaced(spark, path, replaced, _partition_rows(touched))
+    else:
+        log_other_change(spark, path)
+    return _publish_staged(spark, spec, path, touched, staging, publish_step)
+
+
+def replace_with_same_rows(
+    spark: SparkSession, spec: TableSpec, path: str, rows: DataFrame, partitions: list[tuple], staging: str
+) -> list[tuple]:
+    """Replace partitions without a new entry in the log of loads: their rows are, or were before, the same."""
+    _stage_partitions(spark, spec, rows, partitions, staging)
+    return _publish_staged(spark, spec, path, partitions, staging)
+
+
+def _stage_partitions(spark: SparkSession, spec: TableSpec, rows: DataFrame, partitions: list[tuple], staging: str) -> None:
     stage(rows, spec, join_path(staging, "data"))
     if spec.partition_by:
-        _write_manifest(spark, spec, staging, touched)
+        _write_manifest(spark, staging, partitions)
+
+
+def _publish_staged(
+    spark: SparkSession, spec: TableSpec, path: str, touched: list[tuple], staging: str, publish_step: bool = True
+) -> list[tuple]:
     # From here on a later run can finish this one, whatever is left of the table.
     note = _note(path, staging, "begun")
     write_text(spark, note, staging)
@@ -388,6 +406,20 @@ def _replace_touched(
     return emptied
 
 
+def undo_load(spark: SparkSession, spec: TableSpec, path: str, staging: str) -> UpsertOutcome:
+    """Take back the latest undoable upsert: its partitions get back exactly the rows that it replaced.
+
+    Called again, it takes back the load before, as long as a copy is kept.
+    Raises ``ValueError`` if none is, or if another job has changed the table since.
+    """
+    finish_publishes(spark, spec, path)
+    number, rows, partitions = latest_load(spark, spec, path)
+    outcome = UpsertOutcome(created=False, touched=_partitions_of(spec, partitions), staging=staging)
+    outcome.emptied = replace_with_same_rows(spark, spec, path, rows, outcome.touched, staging)
+    log_undone(spark, path, number)
+    return outcome
+
+
 def delete_missing(spark: SparkSession, spec: TableSpec, path: str, present: DataFrame, staging: str) -> UpsertOutcome:
     """Delete the stored rows whose key no row of ``present`` has.
 

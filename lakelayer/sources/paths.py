@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Characters Hive-style partition folders percent-encode in a value: the
 # control characters 0x01-0x1F and these.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark would write these texts as NULL, so stored tables put a mark before them,
+# and before texts that begin with the mark.
+_AS_NULL = ("", DEFAULT_PARTITION)
+_MARK = "~"
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -37,9 +42,26 @@ def partition_folder(root: str, column: str, value: object) -> str:
     return join_path(root, f"{column}={partition_value_text(value)}")
 
 
+def marked_value(value: object) -> object:
+    """A partition value as stored tables write it: text that Spark would take for NULL is marked."""
+    if isinstance(value, str) and (value in _AS_NULL or value.startswith(_MARK)):
+        return _MARK + value
+    return value
+
+
+def marked_text(text: Column) -> Column:
+    """``marked_value`` of a text column."""
+    return F.when(text.isin(*_AS_NULL) | text.startswith(_MARK), F.concat(F.lit(_MARK), text)).otherwise(text)
+
+
+def unmarked_text(text: Column) -> Column:
+    """The text that ``marked_text`` was given."""
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(len(_MARK) + 1))).otherwise(text)
+
+
 def partition_path(root: str, columns: list[str] | tuple[str, ...], values: tuple) -> str:
-    """The folder of a partition (or of a prefix of its columns)."""
-    return join_path(root, *[f"{c}={partition_value_text(v)}" for c, v in zip(columns, values)])
+    """The folder of a stored table's partition (or of a prefix of its columns)."""
+    return join_path(root, *[f"{c}={partition_value_text(marked_value(v))}" for c, v in zip(columns, values)])
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -109,20 +131,21 @@ def _typed(text: str, kind: str) -> object:
         return dt.date.fromisoformat(value)
     if kind in ("int", "bigint", "smallint", "tinyint"):
         return int(value)
-    return value
+    return value.removeprefix(_MARK)
 
 
-def listed_partitions(spark, spec, path: str) -> list[tuple]:
-    """The partition tuples that have data files under a table folder, from a listing."""
+def listed_partitions(spark, spec, path: str) -> dict[tuple, list[tuple[str, int]]]:
+    """The partitions that have data files under a table folder, each with its files' names and sizes."""
     fs, hpath = _fs_and_path(spark, path)
     kinds = [spec.schema[c].dataType.simpleString() for c in spec.partition_by]
-    found: set[tuple] = set()
+    found: dict[tuple, list[tuple[str, int]]] = {}
     if not fs.exists(hpath):
-        return []
+        return found
     files = fs.listFiles(hpath, True)
     base = hpath.toUri().getPath().rstrip("/")
     while files.hasNext():
-        p = files.next().getPath()
+        status = files.next()
+        p = status.getPath()
         if p.getName().startswith(("_", ".")):
             continue
         rel = p.toUri().getPath()[len(base):].strip("/").split("/")[:-1]
@@ -135,8 +158,8 @@ def listed_partitions(spark, spec, path: str) -> list[tuple]:
                 break
             values.append(_typed(text, kind))
         else:
-            found.add(tuple(values))
-    return sorted(found, key=lambda t: tuple((v is None, str(v)) for v in t))
+            found.setdefault(tuple(values), []).append((p.getName(), status.getLen()))
+    return dict(sorted(found.items(), key=lambda item: tuple((v is None, str(v)) for v in item[0])))
 
 
 def child_names(spark: SparkSession, path: str) -> set[str]:
@@ -147,6 +170,13 @@ def child_names(spark: SparkSession, path: str) -> set[str]:
     return {st.getPath().getName() for st in fs.listStatus(hpath)}
 
 
+def remove_empty_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this same run created, if nothing is in it."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath) and not fs.listStatus(hpath):
+        fs.delete(hpath, False)
+
+
 def remove_run_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder that this same run created and no longer needs.
 

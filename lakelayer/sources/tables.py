@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from lakelayer.schemas import TableSpec
 from lakelayer.sources.files import empty_frame
-from lakelayer.sources.paths import child_names, has_data_files, partition_path, path_exists
+from lakelayer.sources.paths import child_names, has_data_files, partition_path, path_exists, unmarked_text
+
+
+def _scan(spark: SparkSession, spec: TableSpec, path: str, *folders: str) -> DataFrame:
+    df = spark.read.schema(spec.schema).option("basePath", path).parquet(*folders)
+    return df.withColumns({c: unmarked_text(F.col(c)) for c in spec.text_partitions}).select(*spec.columns)
 
 
 def read_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     """The current contents of a stored table; empty with its schema if it has no files."""
     if not has_data_files(spark, path):
         return empty_frame(spark, spec.schema)
-    df = spark.read.schema(spec.schema).option("basePath", path).parquet(path)
-    return df.select(*spec.columns)
+    return _scan(spark, spec, path, path)
 
 
 def partition_filter(column: str, values: Iterable[object]) -> Column:
@@ -59,10 +63,10 @@ def read_partition_dirs(
         present = [folder for folder in present if path_exists(spark, folder)]
     if not present:
         return empty_frame(spark, spec.schema)
-    df = spark.read.schema(spec.schema).option("basePath", path).parquet(*present)
+    df = _scan(spark, spec, path, *present)
     for i, c in enumerate(cols):
         df = df.where(partition_filter(c, {v[i] for v in wanted}))
-    return df.select(*spec.columns)
+    return df
 
 
 def read_table_partitions(
