@@ -90,12 +90,14 @@ class FtrlModel:
 def fit(labelled: DataFrame, rows: int = TRAINING_ROWS, passes: int = PASSES) -> dict[int, float]:
     """Nonzero weights by coordinate, learnt from rows (id, text, label).
 
-    Rows with a NULL label are left out. Without rows all scores are 0.5.
+    Rows with a NULL label are left out. Without rows there are no weights, and all
+    scores are 0.5.
     """
     labelled = labelled.where("label is not null")
     order = F.xxhash64(F.col("id").cast("string"), F.lit("order"))
     share = min(1.0, rows / max(1, labelled.select("id").count()))
-    sample = labelled.where(F.pmod(order, F.lit(1 << 20)) < int(share * (1 << 20)))
+    # The finest steps a hash allows, so that a small share of very many rows is still one.
+    sample = labelled.where(F.pmod(order, F.lit(1 << 62)) < int(share * (1 << 62)))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = FtrlModel()
@@ -171,6 +173,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, weights: dict[int, float], threshold: float = 0.5) -> DataFrame:
-    """The documents that score below the threshold, with their own columns."""
+    """The documents that score below the threshold, with their own columns.
+
+    Without weights nothing is known about any document, and all stay.
+    """
+    if not weights:
+        return docs
     rejected = score(docs, weights).where(F.col("score") >= threshold).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti")
