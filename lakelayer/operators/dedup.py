@@ -38,6 +38,11 @@ def copy_order(columns: Sequence[str] = COPY_ORDER) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
 
 
+def ordered_copy() -> list[Column]:
+    """The copy order as fields of a struct, whose minimum is the first copy."""
+    return [part for c in COPY_ORDER for part in (F.col(c).isNotNull().alias(f"{c}_set"), F.col(c).alias(c))]
+
+
 def rank_rows(
     df: DataFrame,
     keys: Sequence[str] = READING_KEY,
@@ -123,19 +128,23 @@ def silver_rejects(typed: DataFrame, max_delay_days: int = 1) -> DataFrame:
     row without an event date and ``late`` for a first row that arrived late.
 
     No window numbers every row: a key can hold a large share of all rows
-    (a busy device's unparsable times all share one key).  The first copies
-    come from the group-limited ``keep_first``; the duplicates are the
-    multiset difference of all rows and the first copies, which Spark
-    computes as an aggregation over whole rows that combines map-side.
+    (a busy device's unparsable times all share one key).  Equal rows are counted
+    once, which both outputs start from, and the first copy of a key is the
+    minimum of an ordering struct.  What the first copies leave of the counts are
+    the duplicates.
     """
-    first = keep_first(typed)
+    equal = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    others = [c for c in typed.columns if c not in READING_KEY and c not in COPY_ORDER]
+    first = equal.groupBy(*READING_KEY).agg(F.min(F.struct(*ordered_copy(), *others, "_n")).alias("_first"))
+    first = first.select(*READING_KEY, *[f"_first.{c}" for c in (*COPY_ORDER, *others)]).select(*typed.columns)
+    left = equal.unionByName(first.withColumn("_n", F.lit(-1).cast("bigint"))).groupBy(*typed.columns).agg(F.sum("_n").alias("_n"))
+    duplicates = left.where("_n > 0").withColumn("_n", F.explode(F.sequence(F.lit(1), "_n"))).drop("_n")
     delay = arrival_delay("received", "timestamp")
-    duplicates = typed.exceptAll(first).withColumn("reason", F.lit("duplicate"))
     unkept = first.withColumn(
         "reason",
         F.when(F.col("timestamp").isNull(), F.lit("no_date")).when(delay > F.lit(max_delay_days), F.lit("late")),
     ).where(F.col("reason").isNotNull())
-    return duplicates.unionByName(unkept)
+    return duplicates.withColumn("reason", F.lit("duplicate")).unionByName(unkept)
 
 
 def rank_first_losses(typed: DataFrame, max_delay_days: int = 1) -> DataFrame:
@@ -148,11 +157,7 @@ def rank_first_losses(typed: DataFrame, max_delay_days: int = 1) -> DataFrame:
     ontime = (arrival_delay("received", "timestamp") <= F.lit(max_delay_days))
     ontime = F.coalesce(ontime, F.lit(False))
     order = F.struct(
-        *[
-            part
-            for c in COPY_ORDER
-            for part in (F.col(c).isNotNull().alias(f"{c}_set"), F.col(c).alias(c))
-        ],
+        *ordered_copy(),
         (~ontime).alias("late_or_undated"),
     )
     grouped = typed.groupBy(*READING_KEY).agg(

@@ -65,6 +65,22 @@ def device_master(feed: DataFrame) -> DataFrame:
     return latest_states(feed).select(*DEVICE_MASTER.columns)
 
 
+def repaired_codes(readings: DataFrame, feed: DataFrame) -> DataFrame:
+    """Readings with damaged device codes traced back to the code that they stand for.
+
+    A text that is no code becomes the one code that equals it without regard to
+    leading and trailing spaces and to the case of A-Z. With no such code, or
+    several, it stays as sent.
+    """
+    plain = lambda c: F.translate(F.trim(c), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    known = feed.where("code is not null").groupBy(plain(F.col("code")).alias("_plain")).agg(F.collect_set("code").alias("_codes"))
+    device = F.when(
+        (F.size("_codes") == 1) & ~F.array_contains("_codes", F.col("device")), F.element_at("_codes", 1)
+    ).otherwise(F.col("device"))
+    joined = readings.join(known, plain(F.col("device")) == F.col("_plain"), "left")
+    return joined.withColumn("device", device).select(*readings.columns)
+
+
 def state_periods(feed: DataFrame) -> DataFrame:
     """Every state a code has had, from ``state_since`` up to, but not including, ``state_until``.
 

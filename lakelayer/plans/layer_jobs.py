@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakelayer.operators.devices import repaired_codes
 from lakelayer.operators.readings import type_readings
 from lakelayer.plans.pipeline import (
     SILVER_REJECTS,
@@ -80,6 +81,14 @@ def full_refresh_query(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, GOLD, paths.gold)
 
 
+def gold_code_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Build all layers from readings whose damaged device codes were repaired, and return gold."""
+    lake = Lake(spark, root)
+    paths = fresh_environment(spark, "code-repair")
+    full_refresh(spark, repaired_codes(lake.readings(), lake.device_feed()), lake.device_feed(), paths)
+    return read_table(spark, GOLD, paths.gold)
+
+
 def gold_attributes_in_force(spark: SparkSession, root: str) -> DataFrame:
     """Build gold with the device attributes in force on each event day and return it."""
     paths = fresh_environment(spark, "gold-as-of")

@@ -327,3 +327,14 @@ def silent_devices(
     return joined.where(
         F.col("last_reading").isNull() | (F.unix_micros("last_reading") < F.lit(cutoff_micros))
     ).select("code", "area", "customer", "last_reading")
+
+
+def device_peer_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly humidity of each device beside that of the other devices of its area on the same days."""
+    gold = Lake(spark, root).gold().dropna(subset=["device", "area", "timestamp", "humidity"])
+    days = gold.groupBy("area", "timestamp", "device").agg(F.avg("humidity").alias("own"))
+    areas = days.groupBy("area", "timestamp").agg(F.sum("own").alias("total"), F.count("*").alias("devices")).where("devices > 1")
+    peers = days.join(areas, ["area", "timestamp"]).withColumn("peers", (F.col("total") - F.col("own")) / (F.col("devices") - 1))
+    return peers.groupBy("device", calendar_year("timestamp").alias("year"), calendar_month("timestamp").alias("month")).agg(
+        F.count("*").alias("n_days"), F.avg("own").alias("avg_humidity"), F.avg("peers").alias("peer_avg_humidity")
+    )

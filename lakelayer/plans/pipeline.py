@@ -40,6 +40,7 @@ from lakelayer.schemas import (
     GOLD,
     GOLD_AS_OF,
     LANDING_READINGS_DDL,
+    READING_KEY,
     SILVER,
     TableSpec,
 )
@@ -55,6 +56,7 @@ from lakelayer.sinks.tables import (
     finish_publishes,
     overwrite_partitions,
     overwrite_table,
+    stage,
     undo_load,
     upsert_table,
 )
@@ -67,6 +69,7 @@ DEVICE_CONFLICTS = TableSpec(
     "code string, type string, area string, customer string, landed date",
     partition_by=("landed",),
 )
+LANDED_KEYS = TableSpec("landed_keys", "device string, detailed_timestamp timestamp")
 SILVER_REJECTS = TableSpec(
     "silver_rejects",
     "device string, CO2_level bigint, humidity bigint, temperature bigint, "
@@ -127,6 +130,14 @@ class LayerPaths:
     def report_sums(self) -> str:
         return join_path(self.root, "report", "month_area_sums")
 
+    @property
+    def silver_history(self) -> str:
+        return join_path(self.root, "silver", "history")
+
+    @property
+    def held_lines(self) -> str:
+        return join_path(self.root, "quarantine", "held_files")
+
     @property
     def line_quarantine(self) -> str:
         return join_path(self.root, "quarantine", "landing_lines")
@@ -336,11 +347,16 @@ def build_gold_as_of(spark: SparkSession, silver: DataFrame, feed: DataFrame, pa
 def purge_withdrawn(
     spark: SparkSession, paths: LayerPaths, typed: DataFrame, run_id: str | None = None
 ) -> dict[str, UpsertOutcome]:
-    """Delete from silver and gold the readings that the typed landing readings no longer contain."""
+    """Delete from silver and gold the readings that the typed landing readings no longer contain.
+
+    The landing readings are read once, for their distinct keys.
+    """
     configure_session(spark)
     run_id = run_id or _run_id()
+    landed = paths.staging("purge-keys", run_id)
+    present = stage(typed.select(*READING_KEY).distinct(), LANDED_KEYS, landed)
     return {
-        name: delete_missing(spark, table, path, typed, paths.staging(f"purge-{name}", run_id))
+        name: delete_missing(spark, table, path, present, paths.staging(f"purge-{name}", run_id))
         for name, table, path in (("silver", SILVER, paths.silver), ("gold", GOLD, paths.gold))
     }
 

@@ -385,6 +385,11 @@ def replace_with_same_rows(
     return _publish_staged(spark, spec, path, partitions, staging)
 
 
+def drop_partitions(spark: SparkSession, spec: TableSpec, path: str, partitions: list[tuple], staging: str) -> None:
+    """Remove whole partitions; a run that was cut off is finished by the next job on the table."""
+    _replace_touched(spark, spec, path, empty_frame(spark, spec.schema), partitions, staging)
+
+
 def _stage_partitions(spark: SparkSession, spec: TableSpec, rows: DataFrame, partitions: list[tuple], staging: str) -> None:
     stage(rows, spec, join_path(staging, "data"))
     if spec.partition_by:
