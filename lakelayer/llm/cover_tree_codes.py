@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayer.llm.vectors import integer_components, one_list, squared_distances, stored, usable
+from lakelayer.llm.stored import stored
+from lakelayer.llm.vectors import integer_components, one_list, squared_distances, usable
 
 DIMENSION, PARTS, ENTRIES, ROUNDS, SCALE = 64, 4, 256, 4, 1024
 BLOCK_VECTORS = 512
@@ -93,7 +94,8 @@ def cover_tree(vectors: np.ndarray) -> tuple[CoverTree, np.ndarray]:
     widths = [1]
     radius = reach[1] / SHRINK if n > 1 else 0.0
     while widths[-1] < n:
-        widths.append(int(np.searchsorted(-reach, -radius)))
+        width = int(np.searchsorted(-reach, -radius))
+        widths.append(width if 2 * width < n else n)  # a level with most of the points would save nothing
         radius = min(radius, reach[min(widths[-1], n - 1)]) / SHRINK
     # The centre above each point, from the last level up.
     above = [np.arange(n)]

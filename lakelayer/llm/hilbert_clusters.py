@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayer.llm.vectors import integer_components, one_list, squared_distances, stored, usable
+from lakelayer.llm.stored import stored
+from lakelayer.llm.vectors import integer_components, one_list, squared_distances, usable
 
 DIMENSION, CENTROIDS, ROUNDS, SCALE = 64, 16, 3, 64
 BLOCK_VECTORS = 256

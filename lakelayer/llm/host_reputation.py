@@ -11,9 +11,13 @@ posterior block rate is above the threshold, so thin evidence blocks nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelayer.llm.stored import stored
+
 # (host and path prefix, verdict). A rule holds for its host and all subdomains.
 RULES = (
     ("com/", "allow"),
@@ -53,9 +57,10 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
 def _posterior(groups: DataFrame, level: str, parent: DataFrame, parent_level: str | None) -> DataFrame:
     """Add ``<level>_rate`` and ``<level>_weight``: the group's posterior mean and pseudo-counts.
 
-    ``groups`` has one row per group with n pages and k blocked ones.
+    ``groups`` has one row per group with n pages and k blocked ones. It is stored, since
+    both the spread between the groups and the groups themselves need it.
     """
-    joined = groups.join(parent, parent_level) if parent_level else groups.crossJoin(F.broadcast(parent))
+    joined = stored(groups.join(parent, parent_level) if parent_level else groups.crossJoin(F.broadcast(parent)), level)
     mean = F.col(f"{parent_level or 'all'}_rate")
     # Moments: how much more the groups' rates vary than binomial noise does.
     noise = mean * (1 - mean)
@@ -76,14 +81,24 @@ def _posterior(groups: DataFrame, level: str, parent: DataFrame, parent_level: s
     )
 
 
-def host_block_bounds(hosts: DataFrame) -> DataFrame:
+def registered_domain(host: Column, suffixes: Sequence[str] = ()) -> tuple[Column, Column]:
+    """The part of a host that its owner registered, and the suffix it was registered under.
+
+    ``suffixes`` are public suffixes of two or three labels, such as ``co.uk``. Under any
+    other host the last label is the suffix.
+    """
+    last = lambda labels: F.substring_index(host, ".", -labels)
+    known = [s.lower() for s in suffixes]
+    labels = F.when(last(3).isin(known), 3).when(last(2).isin(known), 2) if known else F.lit(None)
+    labels = F.coalesce(labels, F.lit(1))
+    pick = lambda more: F.when(labels == 3, last(3 + more)).when(labels == 2, last(2 + more)).otherwise(last(1 + more))
+    return pick(1), pick(0)
+
+
+def host_block_bounds(hosts: DataFrame, suffixes: Sequence[str] = ()) -> DataFrame:
     """Host and the lower bound of its posterior block rate, from rows (host, n, k)."""
-    hosts = hosts.withColumns(
-        {
-            "domain": F.regexp_extract("host", r"([^.]*\.[^.]*)$|^([^.]*)$", 0),
-            "suffix": F.regexp_extract("host", r"([^.]*)$", 1),
-        }
-    )
+    domain, suffix = registered_domain(F.col("host"), suffixes)
+    hosts = stored(hosts.withColumns({"domain": domain, "suffix": suffix}), "hosts")
     sums = (F.sum("n").alias("n"), F.sum("k").alias("k"))
     rate_of_all = hosts.agg(((F.sum("k") + 0.5) / (F.sum("n") + 1)).alias("all_rate"))
     suffixes = _posterior(hosts.groupBy("suffix").agg(*sums), "suffix", rate_of_all, None).select("suffix", "suffix_rate")
@@ -94,11 +109,14 @@ def host_block_bounds(hosts: DataFrame) -> DataFrame:
     return posterior.select("host", (rate - BOUND_DEVIATIONS * deviation).alias("block_bound"))
 
 
-def judge_urls(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", rules=RULES) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, id_column: str = "page_id", url_column: str = "url", rules=RULES, suffixes: Sequence[str] = ()
+) -> DataFrame:
     """One row per page: its id, host, path, rule, verdict and the bound of its host's block rate.
 
     A NULL or malformed URL has an empty host and path and is judged like any
     other host. Repeated rows count once each. An empty table gives no rows.
+    ``suffixes`` are public suffixes of several labels, under which sites are apart.
     """
     host, path = url_parts(F.col(url_column))
     parts = pages.select(F.col(id_column), host.alias("host"), path.alias("path"))
@@ -107,7 +125,7 @@ def judge_urls(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     hosts = parts.groupBy("host").agg(
         F.count("*").alias("n"), F.sum(F.when(F.col("says") == "block", 1).otherwise(0)).alias("k")
     )
-    judged = parts.join(host_block_bounds(hosts), "host")
+    judged = parts.join(host_block_bounds(hosts, suffixes), "host")
     method = F.when(F.col("block_bound") > BLOCK_ABOVE, "block").otherwise("allow")
     return judged.select(
         id_column, "host", "path", "rule", F.coalesce("says", method).alias("verdict"), "block_bound"

@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lakelayer.llm.stored import stored
 from lakelayer.llm.text_arrays import pieces, repeated_ranges
-from lakelayer.llm.vectors import stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0

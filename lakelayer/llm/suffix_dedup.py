@@ -5,9 +5,9 @@ anchor, and each shard sorts the suffixes of its texts by induced sorting. Two
 equal strings are neighbours in that order, and the common prefix with a
 neighbour tells whether a string is repeated.
 
-An anchor with more than ``SHARD_TEXTS`` different texts is not sorted in one
-shard. Its windows are counted by their hash instead, which any number of tasks
-can share and which gives the same answer.
+No shard may grow with the corpus. So an anchor with more than ``SHARD_TEXTS``
+different texts is not sorted in one shard. Its windows are counted by their hash
+instead, which any number of tasks can share and which gives the same answer.
 """
 
 from __future__ import annotations

@@ -1,15 +1,13 @@
-"""Helpers for tables of vectors: integer components, exact distances, blocks kept on shared storage."""
+"""Helpers for tables of vectors: integer components and exact distances."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakelayer.session import new_run_folder
-
 # Larger components are cut to this size, so that squared distances fit 64 bits.
 LARGEST = 1 << 27
 
@@ -39,10 +37,3 @@ def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
     """A list column with one row that holds all values."""
     values = values if isinstance(values, pa.Array) else pa.array(values)
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """The rows written to the shared work folder and read back, so that later steps start there."""
-    folder = new_run_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)

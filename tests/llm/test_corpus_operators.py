@@ -61,7 +61,10 @@ def test_exact_duplicates(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {min(m) for m in groups.values()}
 
 
-def test_repeated_strings_match_brute_force(docs, texts):
+@pytest.mark.parametrize("texts_in_a_shard", [suffix_dedup.SHARD_TEXTS, 1])
+def test_repeated_strings_match_brute_force(docs, texts, texts_in_a_shard, monkeypatch):
+    """Both ways to settle an anchor: sorted in one shard, and counted by many tasks."""
+    monkeypatch.setattr(suffix_dedup, "SHARD_TEXTS", texts_in_a_shard)
     window, seen = 400, {}
     data = {k: (t or "").encode() for k, t in texts.items()}
     for b in data.values():
