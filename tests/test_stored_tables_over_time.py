@@ -109,6 +109,18 @@ def data_files(path):
     return {str(p.relative_to(path)): p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet")}
 
 
+def row_groups_with(path, day, device):
+    """Row groups of a day that a lookup of this device has to read, by their smallest and largest device."""
+    found = 0
+    for file in Path(path, f"timestamp={day}").glob("*.parquet"):
+        footer = pq.read_metadata(file)
+        for k in range(footer.num_row_groups):
+            columns = [footer.row_group(k).column(c) for c in range(footer.num_columns)]
+            (stats,) = [c.statistics for c in columns if c.path_in_schema == "device"]
+            found += stats.min <= device <= stats.max
+    return found
+
+
 def test_compaction_after_a_stop_keeps_rows_and_new_files(spark, tmp_folder, monkeypatch):
     paths = LayerPaths(tmp_folder)
     old, new = dt.date(2025, 12, 31), dt.date(2026, 1, 1)
@@ -121,6 +133,7 @@ def test_compaction_after_a_stop_keeps_rows_and_new_files(spark, tmp_folder, mon
         append_rows(frame, BRONZE, paths.bronze)
     before = rows(read_table(spark, SILVER, paths.silver)), rows(read_table(spark, BRONZE, paths.bronze))
     files = data_files(paths.silver)
+    scattered = row_groups_with(paths.silver, old, "d10")
     with monkeypatch.context() as stopped:
         stopped.setattr(tables, "publish", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
         with pytest.raises(RuntimeError, match="stopped"):
@@ -133,6 +146,7 @@ def test_compaction_after_a_stop_keeps_rows_and_new_files(spark, tmp_folder, mon
     (whole,) = [f for f in now if f"={old}" in f]
     stored = pq.read_table(Path(paths.silver, whole), partitioning=None).column("device").to_pylist()
     assert stored == sorted(stored)
+    assert row_groups_with(paths.silver, old, "d10") == 1 < scattered
     assert compact_layers(spark, paths, new) == {"bronze": [], "silver": []}
 
 
