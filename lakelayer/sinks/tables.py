@@ -10,7 +10,7 @@ job that rewrites only the partitions it touches:
 3. the touched partitions are merged and written to staging, never straight
    over the table being read;
 4. staging is published with a dynamic partition overwrite, and touched
-   partitions that ended up empty are cleared with a static
+   partitions that ended up empty are removed with a static
    ``INSERT OVERWRITE ... PARTITION`` so a moved row cannot appear twice.
 
 Publishing is idempotent. A note beside the table names the staging folder while
@@ -288,7 +288,8 @@ def upsert_table(
     touched partitions through ``staging`` (a fresh folder of this run).
     ``publish_step=False`` stops after staging, as a failed publish would.
     ``undoable`` keeps a copy of the touched partitions for ``undo_load``.
-    Stored rows with a key of ``delete``, rows in the table's own columns, go away.
+    Stored rows with a key of ``delete``, rows in the table's own columns, go away;
+    metrics can't be had together with it.
 
     A single join with the stored keys finds the touched partitions, the counts
     for the metrics, and stored rows that several rows of the batch match.
@@ -296,6 +297,8 @@ def upsert_table(
     keys = keys or spec.keys
     if not keys:
         raise ValueError(f"{spec.name} has no key to upsert on")
+    if with_metrics and delete is not None:
+        raise ValueError("metrics count upserted rows only, so they exclude 'delete'")
     finish_publishes(spark, spec, path)
     src = stage(source, spec, join_path(staging, "batch"))
     keyed = src if delete is None else src.unionByName(stage(delete, spec, join_path(staging, "delete")))
@@ -415,7 +418,8 @@ def undo_load(spark: SparkSession, spec: TableSpec, path: str, staging: str) ->
     """Take back the latest undoable upsert: its partitions get back exactly the rows that it replaced.
 
     Called again, it takes back the load before, as long as a copy is kept.
-    Raises ``ValueError`` if none is, or if another job has changed the table since.
+    Raises ``ValueError`` if none is, or if an upsert or deletion that can't be undone
+    came later. Rows that were appended or overwritten since in these partitions go.
     """
     finish_publishes(spark, spec, path)
     number, rows, partitions = latest_load(spark, spec, path)
