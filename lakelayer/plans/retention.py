@@ -3,7 +3,8 @@
 The history holds sums and counts, so readings that reach silver later can be added.
 Each row also names the files that it was computed from. A run that stopped after
 it wrote the history, and before it removed the readings, finds the same files
-again and replaces its own rows, so that no reading is lost or counted twice.
+again and replaces its own rows, so that no reading is lost or counted twice. After
+such a stop it has to run again before another job rewrites the old partitions.
 """
 
 from __future__ import annotations
