@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from lakelayer.plans.pipeline import LayerPaths, incremental_refresh, load_bronze, upsert_device_master
+from lakelayer.operators.devices import device_master
+from lakelayer.plans.pipeline import LayerPaths, incremental_refresh, load_bronze, upsert_device_master, upsert_gold
 from lakelayer.schemas import BRONZE, DEVICE_FEED_DDL, GOLD, LANDING_READINGS_DDL, SILVER
+from lakelayer.sinks.tables import create_table
 from lakelayer.sources.tables import read_table
 
 D1, D2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
@@ -53,3 +55,16 @@ def test_missing_arrival_day_loads_nothing(spark, tmp_folder):
     land(spark, paths, [("dev1", "2025-03-01T10:00:00.000Z", 900, 40, 20, D1)])
     typed = load_bronze(spark, paths, [dt.date(2030, 1, 1)])
     assert typed.count() == 0
+
+
+def test_gold_takes_every_silver_row_of_a_repeated_key(spark, tmp_folder):
+    paths = LayerPaths(f"{tmp_folder}/env")
+    # invented readings: one key is stored twice
+    at = dt.datetime(2025, 3, 1, 10)
+    silver = [("dev1", 900, 40, 20, D1, at, D1), ("dev1", 910, 41, 21, D1, at, D1), ("dev2", 920, 42, 22, D1, at, D1)]
+    create_table(spark.createDataFrame(silver, SILVER.schema), SILVER, paths.silver)
+    for area in ("residential", "office"):
+        feed = spark.createDataFrame([("dev1", "optical", area, "Acme", D1)], DEVICE_FEED_DDL)
+        upsert_gold(spark, paths, None, master=device_master(feed))
+        gold = read_table(spark, GOLD, paths.gold).select("device", "humidity", "area").collect()
+        assert sorted(map(tuple, gold)) == [("dev1", 40, area), ("dev1", 41, area), ("dev2", 42, None)]
