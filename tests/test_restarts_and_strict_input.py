@@ -15,7 +15,7 @@ from lakelayer.plans import pipeline
 from lakelayer.plans.jobs import JobRunner
 from lakelayer.plans.models import co2_forecast
 from lakelayer.schemas import DEVICE_MASTER, GOLD, LANDING_READINGS_DDL, SILVER, TableSpec
-from lakelayer.sinks.tables import create_table, upsert_table
+from lakelayer.sinks.tables import create_table, resume_publish, stage, upsert_table
 from lakelayer.sources.csv_landing import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from lakelayer.sources.tables import read_table
 
@@ -48,6 +48,16 @@ def test_batch_with_two_rows_for_one_stored_row_is_rejected(spark, tmp_folder):
     assert contents(spark, path) == [(1, "a", 1)]
 
 
+def test_a_staged_batch_is_not_staged_again(spark, tmp_folder):
+    path = f"{tmp_folder}/table"
+    create_table(rows(spark, (1, "a", 1), (2, "b", 1)), SPEC, path)
+    batch = stage(rows(spark, (1, "new", 2)), SPEC, f"{tmp_folder}/batch")
+    stopped = upsert_table(spark, SPEC, path, batch, f"{tmp_folder}/run", publish_step=False, source_staged=True)
+    assert Path(stopped.staging, "data").exists() and not Path(stopped.staging, "batch").exists()
+    resume_publish(spark, SPEC, stopped.staging, path)
+    assert contents(spark, path) == [(1, "new", 2), (2, "b", 1)]
+
+
 def test_a_line_is_exactly_one_object(spark):
     bad = ['{"device":"a"} junk', '{"device":"a"}{"device":"b"}', '{"device":"a"}}', '{"device":"a"},', '{"device":"a"},{"device":"b"}', "[1] x"]
     lines = spark.createDataFrame([(1, "f", n, line) for n, line in enumerate([*bad, "[1]", '{"device":"a"} '])], "received int, file_name string, line_no int, line string")
