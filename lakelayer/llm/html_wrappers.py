@@ -4,8 +4,9 @@ A page is a stream of text blocks, each in a slot that its open elements name.
 Pages of one host come from few templates, so their streams are aligned into
 wrappers, regular expressions without alternatives: neighbouring groups that
 repeat become one repeated group, and tokens that only some pages have become
-optional. A slot whose text differs from page to page is content. One that has the
-same text on most pages belongs to the template, and its text is left out.
+optional. Every page is read by the wrapper that fits it best. A slot whose text
+differs among the pages of a wrapper is content. One that has the same text on most
+of them belongs to the template, and its text is left out.
 
 The main text is in the article or main element if a page has one. Otherwise it
 is in the one of the page's own containers that holds most text on the pages of
@@ -253,44 +254,69 @@ def merged(templates: list[list]) -> list[list]:
     return out
 
 
-def main_text(page: str, templates: list[list], constant: set[str]) -> str:
-    """Text blocks of a page's main container without those of the template, joined by line feeds."""
+def template_of(blocks: list[tuple[tuple[str, ...], str]], templates: list[list]) -> int:
+    """The number of the wrapper that fits a page's blocks best; -1 without wrappers."""
+    slots = {slot_of(path) for path, _ in blocks}
+    return max(range(len(templates)), key=lambda k: fit(templates[k][0], slots), default=-1)
+
+
+def main_text(page: str, templates: list[list], constant: set[tuple[int, str]]) -> str:
+    """Text blocks of a page's main container without those of the template, joined by line feeds.
+
+    ``constant`` holds the number of a wrapper with each slot that has the same text on most of its pages.
+    """
     found, blocks = main_blocks(page)
+    template = template_of(blocks, templates) if constant or not found else -1
     if not found and blocks:
         own: Counter = Counter()
         for path, text in blocks:
             own[slot_of(path)] += len(text)
-        _, sizes = max(templates, key=lambda t: fit(t[0], set(own)), default=([], {}))
+        sizes = templates[template][1] if templates else {}
         slot = max(own, key=lambda k: (sizes.get(k, 0), own[k], k))[: -len(TEXT)]
         blocks = [(path, text) for path, text in blocks if f"{slot_of(path)[: -len(TEXT)]}/".startswith(f"{slot}/") or not slot]
-    return "\n".join(text for path, text in blocks if not constant or named_slot(path) not in constant)
+    return "\n".join(text for path, text in blocks if not constant or (template, named_slot(path)) not in constant)
 
 
 def _digest(*texts: str) -> int:
     return int.from_bytes(blake2b("\0".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def _record_batch(rows: list[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds.values())], names=list(kinds))
+
+
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The slots of every page: those of its stream with their sizes, and those with a name with digests of their text and of the rest."""
-    kinds = {"host": pa.string(), "wrapper": pa.string(), "slot": pa.string(), "size": pa.int64(), "text": pa.int64(), "rest": pa.int64()}
+    """The slots of every page's stream with their sizes, added up over the pages of a batch that have the same stream."""
     for batch in batches:
-        rows = []
+        streams: dict[tuple[str, str], Counter] = defaultdict(Counter)
         for host, page in zip(*(c.to_pylist() for c in batch.columns)):
-            found, blocks = main_blocks(page or "")
-            if not found and blocks:
-                sizes: Counter = Counter()
-                for path, text in blocks:
-                    sizes[slot_of(path)] += len(text)
-                wrapper = json.dumps([[t, False] for t in folded([slot_of(path) for path, _ in blocks])])
-                rows += [(host, wrapper, slot, size, None, None) for slot, size in sizes.items()]
+            _, blocks = main_blocks(page or "")
+            if blocks:
+                slots = [slot_of(path) for path, _ in blocks]
+                sizes = streams[host, json.dumps([[t, False] for t in folded(slots)])]
+                for slot, (_, text) in zip(slots, blocks):
+                    sizes[slot] += len(text)
+        rows = [(*stream, *size) for stream, sizes in streams.items() for size in sizes.items()]
+        yield _record_batch(rows, host=pa.string(), wrapper=pa.string(), slot=pa.string(), size=pa.int64())
+
+
+def _named_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slots with a name of every page, under the page's wrapper, with digests of their text and of the rest."""
+    for batch in batches:
+        rows = []
+        known = {t: json.loads(t) for t in set(batch.column(2).to_pylist())}
+        for host, page, templates in zip(*(c.to_pylist() for c in batch.columns)):
+            _, blocks = main_blocks(page or "")
             named = defaultdict(list)
             for path, text in blocks:
                 named[named_slot(path)].append(text)
+            named.pop(None, None)
+            template = template_of(blocks, known[templates]) if named else -1
             for slot, texts in named.items():
-                if slot is not None and 2 * sum(map(len, texts)) < sum(len(text) for _, text in blocks):
+                if 2 * sum(map(len, texts)) < sum(len(text) for _, text in blocks):
                     rest = [text for path, text in blocks if named_slot(path) != slot]
-                    rows.append((host, None, slot, None, _digest(*texts), _digest(*rest)))
-        yield pa.record_batch([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds.values())], names=list(kinds))
+                    rows.append((host, template, slot, _digest(*texts), _digest(*rest)))
+        yield _record_batch(rows, host=pa.string(), template=pa.int32(), slot=pa.string(), text=pa.int64(), rest=pa.int64())
 
 
 def _aligned_group(rows: pd.DataFrame) -> pd.DataFrame:
@@ -299,8 +325,8 @@ def _aligned_group(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def host_templates(slots: DataFrame) -> DataFrame:
-    """One row (host, templates) per host with pages that have no main element."""
-    sums = slots.where("wrapper is not null").groupBy("host", "wrapper", "slot").agg(F.sum("size").alias("size"))
+    """One row (host, templates) per host with pages that have text."""
+    sums = slots.groupBy("host", "wrapper", "slot").agg(F.sum("size").alias("size"))
     sizes = F.to_json(F.map_from_entries(F.collect_list(F.struct("slot", "size"))))
     streams = sums.groupBy("host", "wrapper").agg(F.concat(F.lit("[["), F.col("wrapper"), F.lit(","), sizes, F.lit("]]")).alias("templates"))
     streams = streams.select("host", "templates")
@@ -313,12 +339,13 @@ def host_templates(slots: DataFrame) -> DataFrame:
     return streams
 
 
-def constant_slots(slots: DataFrame) -> DataFrame:
-    """One row (host, constant) per host with slots that hold the same text on most pages that differ in the rest."""
-    pages = slots.where("text is not null").select("host", "slot", "text", "rest").distinct()
-    texts = pages.groupBy("host", "slot", "text").agg(F.count("*").alias("n"))
-    most = texts.groupBy("host", "slot").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-    return most.where((F.col("most") >= LEAST_PAGES) & (2 * F.col("most") > F.col("n"))).groupBy("host").agg(F.collect_list("slot").alias("constant"))
+def constant_slots(texts: DataFrame) -> DataFrame:
+    """One row (host, constant) per host with slots that hold the same text on most pages of a wrapper that differ in the rest."""
+    slot = ["host", "template", "slot"]
+    same = texts.distinct().groupBy(*slot, "text").agg(F.count("*").alias("n"))
+    most = same.groupBy(*slot).agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+    most = most.where((F.col("most") >= LEAST_PAGES) & (2 * F.col("most") > F.col("n")))
+    return most.groupBy("host").agg(F.collect_list(F.struct("template", "slot")).alias("constant"))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -326,7 +353,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, pages, templates, constant = (batch.column(k) for k in range(4))
         known = {t: json.loads(t) for t in set(templates.to_pylist()) if t}
         texts = [
-            main_text(p or "", known.get(t, []), set(c or ())) for p, t, c in zip(*(x.to_pylist() for x in (pages, templates, constant)))
+            main_text(p or "", known.get(t, []), {(x["template"], x["slot"]) for x in c or ()}) for p, t, c in zip(*(x.to_pylist() for x in (pages, templates, constant)))
         ]
         yield pa.record_batch([keys, pa.array(texts, pa.string())], names=["id", "text"])
 
@@ -342,12 +369,14 @@ def extract_main_text(
     """
     host, _ = url_parts(F.col(url_column))
     source = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"), F.col(html_column).alias("html"))
-    slots = source.where("host != ''").select("host", "html").mapInArrow(
-        _slots, "host string, wrapper string, slot string, size long, text long, rest long"
+    hosted = source.where("host != ''").select("host", "html")
+    slots = stored(hosted.mapInArrow(_slots, "host string, wrapper string, slot string, size long"), "page-slots")
+    # Their size is known once they are stored, so Spark broadcasts them only if they are small.
+    templates = stored(host_templates(slots), "page-templates")
+    texts = hosted.join(templates, "host").select("host", "html", "templates").mapInArrow(
+        _named_texts, "host string, template int, slot string, text long, rest long"
     )
-    slots = stored(slots, "page-slots")
-    # Its size is known once it is stored, so Spark broadcasts it only if it is small.
-    wrappers = stored(host_templates(slots).join(constant_slots(slots), "host", "full"), "page-wrappers")
+    wrappers = stored(templates.join(constant_slots(texts), "host", "left"), "page-wrappers")
     kind, url_kind = (source.schema[c].dataType.simpleString() for c in ("id", "url"))
     read = source.join(wrappers, "host", "left").select(F.struct("id", "url").alias("key"), "html", "templates", "constant")
     texts = read.mapInArrow(_read, f"id struct<id:{kind},url:{url_kind}>, text string")

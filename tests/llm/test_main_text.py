@@ -48,6 +48,16 @@ def test_text_of_the_template_is_left_out(spark):
     assert found[12:] == [f"News\n{stories[0]}\nRead on for money\nSame end"] * 5
 
 
+def test_pages_with_an_article_are_read_by_their_own_wrapper(spark):
+    """A notice that one template repeats goes, though most pages of the host have their own text under that name."""
+    stories = [f"Story number {k} with words of its own" for k in range(10)]
+    news = [f'<article><h1>News</h1><p>{s}</p><div class="hint">Read on for money</div></article>' for s in stories[:4]]
+    table = '<article><table><tr><td>{0}</table><ul><li>{0}</ul><pre>{0}</pre><div class="hint">About {0}</div></article>'
+    found = texts(spark, [("http://a.example/x", page) for page in news + [table.format(s) for s in stories[4:]]])
+    assert found[:4] == [f"News\n{s}" for s in stories[:4]]
+    assert found[4:] == [f"{s}\n{s}\n{s}\nAbout {s}" for s in stories[4:]]
+
+
 def test_a_host_with_many_streams_is_aligned_in_groups(spark, monkeypatch):
     monkeypatch.setattr(html_wrappers, "ALIGNED_TOGETHER", 4)
     parts = ["<h2>t</h2>", "<table><tr><td>1</table>", "<pre>c</pre>", "<blockquote>q</blockquote>", "<h3>u</h3>"]
