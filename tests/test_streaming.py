@@ -14,6 +14,7 @@ from lakelayer.operators.enrich import enrich_readings
 from lakelayer.schemas import BRONZE, DEVICE_FEED_DDL, DEVICE_MASTER, LANDING_READINGS_DDL, SILVER
 from lakelayer.sinks.tables import create_table
 from lakelayer.sources.tables import read_table
+from lakelayer.streaming import silver
 from lakelayer.streaming.ingest import start_bronze_stream
 from lakelayer.streaming.silver import (
     area_means_batch_writer,
@@ -51,6 +52,19 @@ def split(rows):
     return [r for r in rows if r[-1] < cut], [r for r in rows if r[-1] >= cut]
 
 
+def test_silver_batches_are_merged_without_staged_copies_of_their_own(spark, tmp_folder, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("staged a copy")
+
+    monkeypatch.setattr(silver, "stage", refuse)
+    rows = made_up_landing(n=60)
+    write = silver.silver_batch_writer(f"{tmp_folder}/state", f"{tmp_folder}/silver")
+    for batch_id, part in [*enumerate(split(rows)), (1, split(rows)[1])]:
+        write(spark.createDataFrame(part, LANDING_READINGS_DDL), batch_id)
+    want = silver_keep(type_readings(spark.createDataFrame(rows, LANDING_READINGS_DDL))).select(*SILVER.columns)
+    assert _sorted(tuple(r) for r in read_silver(spark, f"{tmp_folder}/silver").collect()) == _sorted(tuple(r) for r in want.collect())
+
+
 def test_bronze_stream_restarts_without_loss_or_repeats(spark, tmp_folder):
     rows = made_up_landing()
     first, second = split(rows)
