@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from lakelayer.operators.dedup import keep_first, late_rows, on_time, rank_first_losses, silver_keep, silver_rejects
+from lakelayer.operators.dedup import keep_first, late_rows, not_on_time, on_time, rank_first_losses, silver_keep, silver_rejects
 from lakelayer.schemas import BRONZE_DDL
 
 D = dt.date(2025, 4, 1)
@@ -38,6 +38,13 @@ def test_identical_copies_prefer_the_earlier_arrival(spark):
     assert [r["received"] for r in got] == [D]
 
 
+def test_each_row_is_either_on_time_or_not(spark):
+    rows = [row(device=f"d{k}", received=D + dt.timedelta(days=k)) for k in (-1, 1, 2)] + [row(device="dn", ts=None, date=None)]
+    df = spark.createDataFrame(rows, BRONZE_DDL)
+    assert sorted(r["device"] for r in not_on_time(df).collect()) == ["d2", "dn"]
+    assert sorted(r["device"] for r in on_time(df).collect()) == ["d-1", "d1"]
+
+
 def test_delays(spark):
     rows = [
         row(device=f"d{k}", received=D + dt.timedelta(days=k)) for k in (-1, 0, 1, 2)
