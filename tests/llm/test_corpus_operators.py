@@ -6,8 +6,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +83,20 @@ def test_repeated_strings_match_brute_force(docs, texts, texts_in_a_shard, monke
         assert (r.n_bytes, r.n_removed) == (len(b), len(gone))
 
 
+def test_search_for_repeated_strings_needs_little_memory():
+    # Invented texts of 5 KB; the step may not hold arrays over all of them at once.
+    made = ["".join(random.Random(i).choices("abcdefgh ", k=5000)) for i in range(800)]
+    batch = pa.record_batch([pa.array(range(len(made)), pa.int64()), pa.array(made)], names=["id", "text"])
+    tracemalloc.start()
+    try:
+        n_starts = sum(pc.sum(b.column(4)).as_py() for b in suffix_dedup._blocks(400, 128)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_starts == 800 * (5000 - 400 + 1)
+    assert peak < 100 << 20
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     rows, seen = {r.doc_id: r for r in recompression.remove_repeated_passages(docs).collect()}, set()
     for k, t in texts.items():
