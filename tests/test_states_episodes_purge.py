@@ -5,6 +5,7 @@ import datetime as dt
 from lakelayer.operators.devices import state_periods
 from lakelayer.operators.enrich import enrich_as_of
 from lakelayer.plans.layer_reports import high_co2_episodes
+from lakelayer.plans.pipeline import LayerPaths, purge_withdrawn
 from lakelayer.schemas import DEVICE_FEED_DDL, GOLD_BY_YEAR, SILVER, SILVER_DDL
 from lakelayer.sinks.tables import create_table, delete_missing, upsert_table
 from lakelayer.sources.tables import read_table
@@ -74,3 +75,13 @@ def test_a_load_leaves_the_same_month_of_other_years_alone(spark, tmp_folder):
     upsert_table(spark, GOLD_BY_YEAR, path, spark.createDataFrame(batch, GOLD_BY_YEAR.ddl), f"{tmp_folder}/stage")
     assert sorted(map(tuple, read_table(spark, GOLD_BY_YEAR, path).collect()), key=str) == sorted([stored[0], *batch], key=str)
     assert before and {p: m for p, m in files_under(path).items() if "year=2025" in p} == before
+
+
+def test_a_purge_keeps_only_landing_keys_that_a_stored_row_has(spark, tmp_folder):
+    paths = LayerPaths(tmp_folder)
+    stored = [reading("a", at(1, 1)), reading("gone", at(1, 2)), reading(None, at(1, 3))]
+    create_table(spark.createDataFrame(stored, SILVER_DDL), SILVER, paths.silver)
+    landed = [reading("a", at(1, 1))] * 2 + [reading(f"new-{n}", at(1, 1)) for n in range(20)]
+    purge_withdrawn(spark, paths, spark.createDataFrame(landed, SILVER_DDL), "made")
+    assert sorted(map(tuple, read_table(spark, SILVER, paths.silver).collect()), key=str) == sorted([stored[0], stored[2]], key=str)
+    assert [tuple(r) for r in spark.read.parquet(paths.staging("purge-keys", "made")).collect()] == [("a", at(1, 1))]
