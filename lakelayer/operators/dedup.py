@@ -133,19 +133,25 @@ def silver_rejects(typed: DataFrame, max_delay_days: int = 1) -> DataFrame:
     row without an event date and ``late`` for a first row that arrived late.
 
     No window numbers every row: a key can hold a large share of all rows
-    (a busy device's unparsable times all share one key).  Equal rows are counted
-    once, which both outputs start from, and the first copy of a key is the
-    minimum of an ordering struct.  What the first copies leave of the counts are
-    the duplicates.
+    (a busy device's unparsable times all share one key).  The first copy of a key
+    is the minimum of an ordering struct.  Equal rows are counted for keys with
+    several copies only, and what the first copies leave of the counts are the
+    duplicates.
     """
-    equal = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_n"))
     others = [c for c in typed.columns if c not in READING_KEY and c not in COPY_ORDER]
-    first = equal.groupBy(*READING_KEY).agg(F.min(F.struct(*ordered_copy(), *others, "_n")).alias("_first"))
-    first = first.select(*READING_KEY, *[f"_first.{c}" for c in (*COPY_ORDER, *others)]).select(*typed.columns)
-    left = equal.unionByName(first.withColumn("_n", F.lit(-1).cast("bigint"))).groupBy(*typed.columns).agg(F.sum("_n").alias("_n"))
-    duplicates = left.where("_n > 0").withColumn("_n", F.explode(F.sequence(F.lit(1), "_n"))).drop("_n")
+    first = typed.groupBy(*READING_KEY).agg(F.min(F.struct(*ordered_copy(), *others)).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+    # All uses of the first copies read both columns, so that Spark shuffles them once.
+    first = first.where("_first is not null and _copies > 0")
+    first = first.select(*READING_KEY, *[f"_first.{c}" for c in (*COPY_ORDER, *others)], "_copies").select(*typed.columns, "_copies")
+    repeated = first.where("_copies > 1").select(*typed.columns)
+    # Structs are equal when their fields are, NULLs included.
+    key = F.struct(*READING_KEY).alias("_key")
+    copies = typed.select("*", key).join(repeated.select(key), "_key", "left_semi").select(*typed.columns)
+    counted = copies.withColumn("_n", F.lit(1)).unionByName(repeated.withColumn("_n", F.lit(-1)))
+    left = counted.groupBy(*typed.columns).agg(F.sum("_n").alias("_n"))
+    duplicates = left.where("_n > 0").withColumn("_n", F.explode(F.sequence(F.lit(1).cast("bigint"), "_n"))).drop("_n")
     delay = arrival_delay("received", "timestamp")
-    unkept = first.withColumn(
+    unkept = first.drop("_copies").withColumn(
         "reason",
         F.when(F.col("timestamp").isNull(), F.lit("no_date")).when(delay > F.lit(max_delay_days), F.lit("late")),
     ).where(F.col("reason").isNotNull())

@@ -82,3 +82,10 @@ def test_dedup_ignores_input_order(spark):
     a = spark.createDataFrame(rows, BRONZE_DDL)
     b = spark.createDataFrame(list(reversed(rows)), BRONZE_DDL).repartition(3)
     assert keep_first(a).collect() == keep_first(b).collect()
+
+
+def test_rejects_shuffle_whole_rows_by_all_columns_once(spark):
+    """Only copies of repeated keys are counted, so no count of all rows comes before."""
+    made = spark.createDataFrame([row(), row(), row(device=None)], BRONZE_DDL)
+    plan = silver_rejects(made)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(CO2_level") == 1
