@@ -32,6 +32,8 @@ RANK_COL = "_copy_rank"
 
 _ALL_BEFORE = (Window.unboundedPreceding, Window.currentRow)
 _STRETCH = 10_000
+_KEY_GROUPS = 16_384
+_ROWS_TO_SORT = 1_000_000
 
 
 def copy_order(columns: Sequence[str] = COPY_ORDER) -> list[Column]:
@@ -85,6 +87,23 @@ def number_rows(
     return placed.select(*df.columns, F.explode(F.sequence((F.col("_first") + 1).cast("int"), end.cast("int"))).alias(rank_col))
 
 
+def rank_all_rows(
+    df: DataFrame,
+    keys: Sequence[str] = READING_KEY,
+    order: Sequence[str] = COPY_ORDER,
+    rank_col: str = RANK_COL,
+) -> DataFrame:
+    """``rank_rows`` with one shuffle for most rows, though a key may have any number of them.
+
+    Keys are dealt into groups by their hash, and the groups are counted. Only groups with
+    more rows than one task should sort go through the sums of ``number_rows``.
+    """
+    grouped = df.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(_KEY_GROUPS)))
+    large = F.broadcast(grouped.groupBy("_group").count().where(F.col("count") > _ROWS_TO_SORT).select("_group"))
+    usual, crowded = (grouped.join(large, "_group", how).select(*df.columns) for how in ("left_anti", "left_semi"))
+    return rank_rows(usual, keys, order, rank_col).unionByName(number_rows(crowded, keys, order, rank_col))
+
+
 def keep_first(
     df: DataFrame,
     keys: Sequence[str] = READING_KEY,

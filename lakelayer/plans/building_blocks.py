@@ -17,7 +17,7 @@ from lakelayer.functions.legacy_text import cleaned_time_text
 from lakelayer.functions.timeparse import event_instant, utc_date
 from lakelayer.operators.aggregates import distinct_values as distinct_rows
 from lakelayer.operators.aggregates import group_means
-from lakelayer.operators.dedup import RANK_COL, keep_first, number_rows, on_time
+from lakelayer.operators.dedup import RANK_COL, keep_first, on_time, rank_all_rows
 from lakelayer.operators.devices import device_master
 from lakelayer.operators.enrich import enrich_readings
 from lakelayer.operators.readings import type_readings
@@ -88,7 +88,7 @@ def distinct_values(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_rows_query(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings numbered within their (device, instant) key in copy order."""
-    ranked = number_rows(type_readings(Lake(spark, root).readings()))
+    ranked = rank_all_rows(type_readings(Lake(spark, root).readings()))
     return ranked.withColumnRenamed(RANK_COL, "row_num")
 
 

@@ -32,6 +32,22 @@ def test_no_task_sorts_all_rows_of_a_key(spark):
     assert "_size" in over_key and "received" in within.split("], [")[1]
 
 
+def test_rows_of_usual_and_of_crowded_keys_are_numbered_alike(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "_ROWS_TO_SORT", 5)
+    made = made_up_landing(n=300, seed=4)
+    typed = type_readings(spark.createDataFrame(made + made[:40] * 7, LANDING_READINGS_DDL))
+    plain, dealt = (sorted(map(str, f(typed).collect())) for f in (dedup.rank_rows, dedup.rank_all_rows))
+    assert plain == dealt
+
+
+def test_rows_of_usual_keys_are_shuffled_once_for_their_numbers(spark):
+    typed = type_readings(spark.createDataFrame(made_up_landing(n=50), LANDING_READINGS_DDL))
+    ranked = dedup.rank_all_rows(typed)
+    ranked.collect()
+    plan = ranked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning(device") == 1
+
+
 def test_scan_ends_with_the_first_match(spark, tmp_folder):
     spark.range(0, 40_000, 1, 40).write.parquet(f"{tmp_folder}/t")
     table = spark.read.option("maxPartitionBytes", "1").parquet(f"{tmp_folder}/t")
