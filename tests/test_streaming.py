@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import random
 
-from lakelayer.operators.dedup import silver_keep
+from lakelayer.operators.dedup import keep_first, keep_first_after_shuffle, silver_keep
 from lakelayer.operators.devices import device_master
 from lakelayer.operators.readings import type_readings
 from lakelayer.plans.pipeline import LayerPaths, load_bronze, month_area_means, upsert_silver
@@ -65,6 +65,23 @@ def test_silver_batches_are_merged_without_staged_copies_of_their_own(spark, tmp
     assert _sorted(tuple(r) for r in read_silver(spark, f"{tmp_folder}/silver").collect()) == _sorted(tuple(r) for r in want.collect())
 
 
+def test_first_copies_of_a_large_batch_are_sorted_after_the_shuffle_only(spark):
+    typed = type_readings(spark.createDataFrame(made_up_landing(), LANDING_READINGS_DDL))
+    first = keep_first_after_shuffle(typed)
+    assert _sorted(tuple(r) for r in first.collect()) == _sorted(tuple(r) for r in keep_first(typed).collect())
+    assert first._jdf.queryExecution().optimizedPlan().toString().count("WindowGroupLimit") == 0
+
+
+def test_silver_stream_never_sorts_a_batch_before_its_shuffle(spark, tmp_folder, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("sorted before the shuffle")
+
+    monkeypatch.setattr(silver, "keep_first", refuse)
+    rows = spark.createDataFrame(made_up_landing(n=20), LANDING_READINGS_DDL)
+    silver.silver_batch_writer(f"{tmp_folder}/state", f"{tmp_folder}/silver")(rows, 0)
+    assert read_silver(spark, f"{tmp_folder}/silver").count() == silver_keep(type_readings(rows)).count()
+
+
 def test_bronze_stream_restarts_without_loss_or_repeats(spark, tmp_folder):
     rows = made_up_landing()
     first, second = split(rows)
