@@ -52,6 +52,12 @@ def test_one_run_equals_day_by_day_upserts(spark):
     assert got == want
 
 
+def test_replay_shuffles_once_and_sorts_after_it(spark):
+    plan = replay_kept_rows(spark.createDataFrame(made_up_readings(n=20), BRONZE_DDL))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
+    assert "WindowGroupLimit" not in plan
+
+
 def test_anomalies_match_a_pandas_brute_force(spark):
     rnd = random.Random(3)
     rows = []

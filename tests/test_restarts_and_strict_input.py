@@ -58,6 +58,17 @@ def test_a_staged_batch_is_not_staged_again(spark, tmp_folder):
     assert contents(spark, path) == [(1, "new", 2), (2, "b", 1)]
 
 
+def test_an_upsert_stages_each_row_once(spark, tmp_folder):
+    path = f"{tmp_folder}/table"
+    create_table(rows(spark, (1, "a", 1), (2, "b", 1)), SPEC, path)
+    stopped = upsert_table(spark, SPEC, path, rows(spark, (1, "new", 1)), f"{tmp_folder}/run", publish_step=False)
+    # Both the batch and the stored row that stays are there, each in one place.
+    staged = [spark.read.parquet(f"{stopped.staging}/{part}").count() for part in ("batch", "data")]
+    assert staged == [1, 1]
+    resume_publish(spark, SPEC, stopped.staging, path)
+    assert contents(spark, path) == [(1, "new", 1), (2, "b", 1)]
+
+
 def test_a_line_is_exactly_one_object(spark):
     bad = ['{"device":"a"} junk', '{"device":"a"}{"device":"b"}', '{"device":"a"}}', '{"device":"a"},', '{"device":"a"},{"device":"b"}', "[1] x"]
     lines = spark.createDataFrame([(1, "f", n, line) for n, line in enumerate([*bad, "[1]", '{"device":"a"} '])], "received int, file_name string, line_no int, line string")
